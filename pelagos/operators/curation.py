@@ -153,3 +153,91 @@ def curate_density(features: DataFrame) -> DataFrame:
     return features.where(
         F.col("properties.n").isNotNull() & (F.col("properties.n") != 0)
     ).select("pos", lng.alias("lng"), lat.alias("lat"), F.col("properties.n").alias("n"))
+
+
+# -- Reference SQL (DuckDB) ---------------------------------------------------
+# The same results stated directly in SQL over the landed tables; the tests
+# compare the DataFrame operators above with these.
+
+CURATION_CTES = """
+pages AS (
+  SELECT * FROM checklist_pages
+  QUALIFY row_number() OVER (PARTITION BY taxon, skip ORDER BY fetched_at, page_id) = 1
+),
+unnested AS (
+  SELECT taxon, skip, unnest(results) AS e, unnest(generate_series(0, len(results) - 1)) AS idx FROM pages
+),
+entries AS (
+  SELECT taxon, CAST(skip AS BIGINT) + idx AS pos, e.taxonID AS taxon_id, e.scientificName AS scientific_name,
+    e.taxonRank AS taxon_rank, e.taxonomicStatus AS taxonomic_status, e.is_marine AS is_marine,
+    e.is_brackish AS is_brackish, e.records AS records, e.phylum AS phylum, e."class" AS "class",
+    e."order" AS "order", e.family AS family
+  FROM unnested
+),
+accepted AS (
+  SELECT e.*, t.display_group, t.priority, t.top_n FROM entries e JOIN taxa t USING (taxon)
+  WHERE e.taxon_rank = 'Species' AND e.taxonomic_status = 'accepted'
+    AND (coalesce(e.is_marine, false) OR coalesce(e.is_brackish, false))
+),
+top AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY taxon ORDER BY coalesce(records, 0) DESC, pos) AS INTEGER) AS rank
+  FROM accepted QUALIFY rank <= top_n
+),
+kept AS (
+  SELECT * FROM top WHERE taxon_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY taxon_id ORDER BY priority, rank) = 1
+),
+curated AS (
+  SELECT taxon_id AS aphia_id, scientific_name, display_group, priority, rank AS taxon_rn,
+    coalesce(records, 0) AS records_total, phylum, "class", "order", family,
+    CAST(row_number() OVER (ORDER BY coalesce(records, 0) DESC, priority, rank) AS INTEGER) AS order_rn
+  FROM kept
+)
+"""
+
+CHECKLIST_ENTRIES_SQL = f"WITH {CURATION_CTES} SELECT * FROM entries"
+
+ACCEPTED_SPECIES_SQL = f"""WITH {CURATION_CTES}
+SELECT taxon, pos, taxon_id, records, display_group, priority, top_n FROM accepted"""
+
+TOP_SPECIES_PER_TAXON_SQL = f"""WITH {CURATION_CTES}
+SELECT taxon, rank, pos, taxon_id, records FROM top"""
+
+CURATED_SPECIES_SQL = f"WITH {CURATION_CTES} SELECT * FROM curated"
+
+CURATION_AUDIT_SQL = f"""WITH {CURATION_CTES},
+landed AS (SELECT taxon, count(*) AS n_entries FROM entries GROUP BY taxon),
+cfg AS (
+  SELECT e.taxon,
+    count(*) FILTER (WHERE e.taxon_rank IS DISTINCT FROM 'Species') AS n_not_species,
+    count(*) FILTER (WHERE e.taxon_rank = 'Species' AND e.taxonomic_status IS DISTINCT FROM 'accepted') AS n_not_accepted,
+    count(*) FILTER (WHERE e.taxon_rank = 'Species' AND e.taxonomic_status = 'accepted'
+      AND NOT (coalesce(e.is_marine, false) OR coalesce(e.is_brackish, false))) AS n_not_marine
+  FROM entries e JOIN taxa t USING (taxon) GROUP BY e.taxon
+),
+quota AS (
+  SELECT taxon, count(*) AS n_accepted FROM accepted GROUP BY taxon
+),
+tops AS (
+  SELECT t.taxon, count(*) AS n_top, count(*) FILTER (WHERE t.taxon_id IS NULL) AS n_null_id,
+    count(*) FILTER (WHERE k.taxon IS NOT NULL) AS n_kept
+  FROM top t LEFT JOIN kept k ON k.taxon = t.taxon AND k.pos = t.pos GROUP BY t.taxon
+)
+SELECT l.taxon, t.taxon IS NOT NULL AS configured, l.n_entries,
+  coalesce(c.n_not_species, 0) AS n_not_species, coalesce(c.n_not_accepted, 0) AS n_not_accepted,
+  coalesce(c.n_not_marine, 0) AS n_not_marine,
+  coalesce(q.n_accepted, 0) - coalesce(p.n_top, 0) AS n_over_quota,
+  coalesce(p.n_null_id, 0) AS n_null_id,
+  coalesce(p.n_top, 0) - coalesce(p.n_null_id, 0) - coalesce(p.n_kept, 0) AS n_taken,
+  coalesce(p.n_kept, 0) AS n_kept
+FROM landed l LEFT JOIN taxa t USING (taxon) LEFT JOIN cfg c USING (taxon)
+  LEFT JOIN quota q USING (taxon) LEFT JOIN tops p USING (taxon)"""
+
+CURATE_DENSITY_SQL = """
+SELECT pos,
+  round((list_min(list_transform(geometry.coordinates[1], lambda p: p[1]))
+       + list_max(list_transform(geometry.coordinates[1], lambda p: p[1]))) / 2, 4) AS lng,
+  round((list_min(list_transform(geometry.coordinates[1], lambda p: p[2]))
+       + list_max(list_transform(geometry.coordinates[1], lambda p: p[2]))) / 2, 4) AS lat,
+  properties.n AS n
+FROM density_features WHERE properties.n IS NOT NULL AND properties.n <> 0"""

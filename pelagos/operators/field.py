@@ -179,3 +179,86 @@ def field_quality_report(grids: DataFrame, params: AtlasParams = AtlasParams())
         F.coalesce("n_nan", F.lit(0).cast("long")).alias("n_nan"),
         F.coalesce("n_out", F.lit(0).cast("long")).alias("n_out"),
     )
+
+
+# -- Reference SQL (DuckDB) ---------------------------------------------------
+# Field results for the default parameters (2015-01 to 2016-12, every third
+# day, valid range -2.5..40) stated directly in SQL over the landed tiles.
+
+FIELD_CTES = """
+landings AS (
+  SELECT * FROM sst_grids
+  QUALIFY row_number() OVER (PARTITION BY day, source_file ORDER BY landed_at, grid_id) = 1
+),
+avail AS (SELECT DISTINCT day, strftime(day, '%Y-%m') AS ym FROM sst_grids),
+ranked_days AS (
+  SELECT ym, day, CAST(row_number() OVER (PARTITION BY ym ORDER BY day) - 1 AS INTEGER) AS position FROM avail
+),
+sampled AS (SELECT * FROM ranked_days WHERE position % 3 = 0),
+grid_rows AS (
+  SELECT day, lats, lons, sst[1] AS lvl, unnest(generate_series(1, len(sst[1]))) AS i FROM landings
+),
+grid_cols AS (
+  SELECT day, CAST(lats[i] AS DOUBLE) AS lat, lons, lvl[i] AS r, unnest(generate_series(1, len(lvl[i]))) AS j
+  FROM grid_rows
+),
+cells AS (
+  SELECT day, lat, CAST(lons[j] AS DOUBLE) AS lon, CAST(r[j] AS DOUBLE) AS raw FROM grid_cols
+),
+field AS (
+  SELECT ym, lat, CASE WHEN lon > 180 THEN lon - 360 ELSE lon END AS lon,
+    CASE WHEN m BETWEEN -2.5 AND 40 THEN m END AS sst
+  FROM (
+    SELECT s.ym, c.lat, c.lon, avg(CASE WHEN isfinite(c.raw) THEN c.raw END) AS m
+    FROM cells c JOIN sampled s USING (day)
+    WHERE s.ym BETWEEN '2015-01' AND '2016-12' GROUP BY ALL
+  )
+),
+cell_mean AS (SELECT lat, lon, avg(sst) AS sst FROM field GROUP BY lat, lon)
+"""
+
+DAILY_GRID_CELLS_SQL = f"""WITH {FIELD_CTES}
+SELECT day, lat, lon, CASE WHEN isfinite(raw) THEN raw END AS sst FROM cells"""
+
+SAMPLED_DAYS_SQL = f"WITH {FIELD_CTES} SELECT ym, day, position FROM sampled"
+
+MONTHLY_FIELD_SQL = f"WITH {FIELD_CTES} SELECT ym, lat, lon, sst FROM field"
+
+CELL_MEAN_FIELD_SQL = f"WITH {FIELD_CTES} SELECT lat, lon, sst FROM cell_mean"
+
+FIELD_AXES_SQL = f"""WITH {FIELD_CTES}
+SELECT 'month' AS axis, CAST(row_number() OVER (ORDER BY ym) - 1 AS INTEGER) AS idx,
+  CAST(NULL AS DOUBLE) AS coord, ym AS label FROM (SELECT DISTINCT ym FROM field)
+UNION ALL
+SELECT 'lat', CAST(row_number() OVER (ORDER BY lat) - 1 AS INTEGER), lat, NULL FROM (SELECT DISTINCT lat FROM field)
+UNION ALL
+SELECT 'lon', CAST(row_number() OVER (ORDER BY lon) - 1 AS INTEGER), lon, NULL FROM (SELECT DISTINCT lon FROM field)"""
+
+FIELD_MONTH_COVERAGE_SQL = f"""WITH {FIELD_CTES},
+timeline AS (
+  SELECT strftime(d, '%Y-%m') AS ym
+  FROM (SELECT unnest(generate_series(DATE '2015-01-01', DATE '2016-12-01', INTERVAL 1 MONTH)) AS d)
+)
+SELECT t.ym,
+  CAST((SELECT count(*) FROM avail a WHERE a.ym = t.ym) AS INTEGER) AS available_days,
+  CAST((SELECT count(*) FROM sampled s WHERE s.ym = t.ym) AS INTEGER) AS sampled_days,
+  (SELECT count(*) FROM avail a WHERE a.ym = t.ym) > 0 AS present
+FROM timeline t"""
+
+FIELD_QUALITY_REPORT_SQL = f"""WITH {FIELD_CTES},
+files AS (
+  SELECT strftime(day, '%Y-%m') AS ym, count(*) AS n_files,
+    count(*) - count(DISTINCT (day, source_file)) AS n_relanded,
+    count(*) FILTER (WHERE landed_at > CAST(day AS TIMESTAMPTZ) + INTERVAL 8 DAY) AS n_late,
+    CAST(count(DISTINCT day) AS INTEGER) AS n_days
+  FROM sst_grids GROUP BY 1
+),
+vals AS (
+  SELECT strftime(day, '%Y-%m') AS ym, count(*) AS n_cells,
+    count(*) FILTER (WHERE isnan(raw)) AS n_nan,
+    count(*) FILTER (WHERE isfinite(raw) AND (raw < -2.5 OR raw > 40)) AS n_out
+  FROM cells GROUP BY 1
+)
+SELECT f.ym, n_files, n_relanded, n_late, n_days, coalesce(n_cells, 0) AS n_cells,
+  coalesce(n_nan, 0) AS n_nan, coalesce(n_out, 0) AS n_out
+FROM files f LEFT JOIN vals v USING (ym)"""

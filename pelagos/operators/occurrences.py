@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from pelagos.functions import cell_key, lenient_int, month_key
 from pelagos.functions.columns import key_to_coord
+from pelagos.operators.curation import CURATION_CTES
 
 CUBE_KEYS = ["aphia_id", "gx", "gy", "year", "month"]
 
@@ -235,3 +236,111 @@ def enrich_species(species: DataFrame, footprint: DataFrame, annual: DataFrame)
             (F.coalesce("n_cells", F.lit(0)) > 0).alias("has_cells"),
         )
     )
+
+
+# -- Reference SQL (DuckDB) ---------------------------------------------------
+# Occurrence results stated directly in SQL; builds on the curation CTEs.
+
+_NUMBER = r"'[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?'"
+
+
+def _lenient_sql(text: str) -> str:
+    return (
+        f"CASE WHEN regexp_full_match(trim({text}), {_NUMBER}) "
+        f"THEN TRY_CAST(round(TRY_CAST(trim({text}) AS DOUBLE)) AS INTEGER) END"
+    )
+
+
+VALID_CTE = f"""
+valid AS (
+  SELECT record_id, interpreted.aphiaid AS aphia_id,
+    interpreted.decimalLongitude AS lng, interpreted.decimalLatitude AS lat,
+    TRY_CAST(round(interpreted.decimalLongitude * 10) AS INTEGER) AS gx,
+    TRY_CAST(round(interpreted.decimalLatitude * 10) AS INTEGER) AS gy,
+    {_lenient_sql("interpreted.year")} AS year,
+    {_lenient_sql("interpreted.month")} AS month
+  FROM occurrences
+  WHERE dropped IS NOT TRUE AND isfinite(interpreted.decimalLongitude) AND isfinite(interpreted.decimalLatitude)
+)
+"""
+
+OCCURRENCE_CTES = f"""{CURATION_CTES},
+{VALID_CTE},
+cube AS (
+  SELECT aphia_id, gx, gy, year, month, count(*) AS n FROM valid
+  WHERE aphia_id IN (SELECT aphia_id FROM curated) GROUP BY ALL
+),
+footprint AS (
+  SELECT aphia_id, gx, gy, CAST(gx AS DOUBLE) / 10 AS lng, CAST(gy AS DOUBLE) / 10 AS lat,
+    CAST(sum(n) AS BIGINT) AS n FROM cube GROUP BY aphia_id, gx, gy
+),
+annual AS (
+  SELECT aphia_id, year, CAST(sum(n) AS BIGINT) AS n FROM cube WHERE year >= 2015 GROUP BY ALL
+),
+monthly AS (
+  SELECT aphia_id, printf('%04d-%02d', year, month) AS ym, gx, gy,
+    CAST(gx AS DOUBLE) / 10 AS lng, CAST(gy AS DOUBLE) / 10 AS lat, n
+  FROM cube WHERE year >= 2015 AND month BETWEEN 1 AND 12
+),
+published AS (
+  SELECT * FROM curated WHERE aphia_id IN (SELECT aphia_id FROM footprint)
+)
+"""
+
+VALID_OCCURRENCES_SQL = f"WITH {VALID_CTE} SELECT * FROM valid"
+
+OCCURRENCE_CUBE_SQL = f"WITH {OCCURRENCE_CTES} SELECT * FROM cube"
+
+FOOTPRINTS_SQL = f"WITH {OCCURRENCE_CTES} SELECT * FROM footprint"
+
+ANNUAL_COUNTS_SQL = f"WITH {OCCURRENCE_CTES} SELECT * FROM annual"
+
+MONTHLY_CELLS_SQL = f"WITH {OCCURRENCE_CTES} SELECT * FROM monthly"
+
+CELL_UNIVERSE_SQL = f"""WITH {OCCURRENCE_CTES}
+SELECT count(DISTINCT (gx, gy)) AS n_cells, count(*) AS n_rows FROM footprint"""
+
+SPECIES_CELL_RICHNESS_SQL = f"""WITH {OCCURRENCE_CTES}
+SELECT gx, gy, CAST(gx AS DOUBLE) / 10 AS lng, CAST(gy AS DOUBLE) / 10 AS lat,
+  count(*) AS n_species, CAST(sum(n) AS BIGINT) AS n FROM footprint GROUP BY gx, gy"""
+
+SPECIES_MONTHLY_OCCUPANCY_SQL = f"""WITH {OCCURRENCE_CTES}
+SELECT aphia_id, ym, count(*) AS n_cells, CAST(sum(n) AS BIGINT) AS n FROM monthly GROUP BY ALL"""
+
+PUBLISHABLE_SPECIES_SQL = f"""WITH {OCCURRENCE_CTES}
+SELECT aphia_id, records_total, order_rn FROM published"""
+
+SPECIES_IDS_SQL = f"""WITH {OCCURRENCE_CTES}
+SELECT aphia_id, CAST(row_number() OVER (ORDER BY records_total DESC, order_rn) - 1 AS INTEGER) AS id
+FROM published"""
+
+SPECIES_SUMMARY_SQL = f"""WITH {OCCURRENCE_CTES}
+SELECT p.aphia_id, p.records_total AS sighting_count,
+  (SELECT count(*) FROM footprint f WHERE f.aphia_id = p.aphia_id) AS cell_count,
+  (SELECT min(year) FROM annual a WHERE a.aphia_id = p.aphia_id AND a.year BETWEEN 2015 AND 2016 AND a.n > 0) AS first_year,
+  (SELECT max(year) FROM annual a WHERE a.aphia_id = p.aphia_id AND a.year BETWEEN 2015 AND 2016 AND a.n > 0) AS last_year
+FROM published p"""
+
+MONTHLY_LINKS_SQL = f"""WITH {OCCURRENCE_CTES}
+SELECT p.aphia_id, count(DISTINCT m.ym) > 0 AS has_monthly, CAST(count(DISTINCT m.ym) AS INTEGER) AS n_months
+FROM published p LEFT JOIN monthly m USING (aphia_id) GROUP BY p.aphia_id"""
+
+OCCURRENCE_QUALITY_REPORT_SQL = f"""
+WITH raw AS (
+  SELECT record_id, dropped, interpreted.aphiaid AS aphia_id, interpreted.decimalLongitude AS lng,
+    interpreted.decimalLatitude AS lat, interpreted.year AS y, interpreted.month AS m,
+    {_lenient_sql("interpreted.year")} AS year, {_lenient_sql("interpreted.month")} AS month
+  FROM occurrences
+),
+r AS (
+  SELECT record_id, CASE
+    WHEN dropped THEN 'dropped'
+    WHEN lng IS NULL OR lat IS NULL THEN 'no_coordinates'
+    WHEN NOT (isfinite(lng) AND isfinite(lat)) THEN 'bad_coordinates'
+    WHEN aphia_id IS NULL THEN 'no_species'
+    WHEN y IS NOT NULL AND year IS NULL THEN 'bad_year'
+    WHEN m IS NOT NULL AND (month IS NULL OR month NOT BETWEEN 1 AND 12) THEN 'bad_month'
+    ELSE 'ok' END AS reason
+  FROM raw
+)
+SELECT reason, count(*) AS n_rows, count(DISTINCT record_id) AS n_records FROM r GROUP BY reason"""

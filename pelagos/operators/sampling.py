@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pelagos.functions.columns import key_to_coord
+from pelagos.operators.field import FIELD_CTES
+from pelagos.operators.occurrences import OCCURRENCE_CTES
 
 
 def nearest_on_axis(values: DataFrame, axis: DataFrame, value_col: str, out_col: str) -> DataFrame:
@@ -203,3 +205,105 @@ def species_quantiles(
     q = weighted_quantiles(quantile_positions(cell_values(located, cell_mean)), levels)
     grid = species.select("aphia_id", F.explode(F.array(*[F.lit(float(x)) for x in levels])).alias("q"))
     return grid.join(q, ["aphia_id", "q"], "left").select("aphia_id", "q", "value")
+
+
+# -- Reference SQL (DuckDB) ---------------------------------------------------
+# Field sampling stated with DuckDB ASOF joins (largest axis value at or
+# below, smallest at or above) instead of the window scans used above.
+
+SAMPLING_CTES = f"""{OCCURRENCE_CTES},
+{FIELD_CTES},
+lat_axis AS (SELECT DISTINCT lat AS coord FROM field),
+lon_axis AS (SELECT DISTINCT lon AS coord FROM field),
+ys AS (SELECT DISTINCT gy, CAST(gy AS DOUBLE) / 10 AS v FROM footprint),
+xs AS (SELECT DISTINCT gx, CAST(gx AS DOUBLE) / 10 AS v FROM footprint),
+y_lo AS (SELECT y.gy, y.v, a.coord AS lo FROM ys y ASOF LEFT JOIN lat_axis a ON y.v >= a.coord),
+y_hi AS (SELECT y.gy, a.coord AS hi FROM ys y ASOF LEFT JOIN lat_axis a ON y.v <= a.coord),
+x_lo AS (SELECT x.gx, x.v, a.coord AS lo FROM xs x ASOF LEFT JOIN lon_axis a ON x.v >= a.coord),
+x_hi AS (SELECT x.gx, a.coord AS hi FROM xs x ASOF LEFT JOIN lon_axis a ON x.v <= a.coord),
+lat_map AS (
+  SELECT gy, CASE WHEN lo IS NULL THEN hi WHEN hi IS NULL THEN lo
+    WHEN abs(v - lo) <= abs(v - hi) THEN lo ELSE hi END AS field_lat
+  FROM y_lo JOIN y_hi USING (gy)
+),
+lon_map AS (
+  SELECT gx, CASE WHEN lo IS NULL THEN hi WHEN hi IS NULL THEN lo
+    WHEN abs(v - lo) <= abs(v - hi) THEN lo ELSE hi END AS field_lon
+  FROM x_lo JOIN x_hi USING (gx)
+),
+located AS (
+  SELECT f.*, field_lat, field_lon FROM footprint f JOIN lat_map USING (gy) JOIN lon_map USING (gx)
+),
+months AS (SELECT DISTINCT ym FROM field),
+contrib AS (
+  SELECT l.aphia_id, f.ym, sum(l.n * f.sst) AS num, sum(l.n) AS weight, count(*) AS n_cells
+  FROM located l JOIN field f ON f.lat = l.field_lat AND f.lon = l.field_lon
+  WHERE f.sst IS NOT NULL GROUP BY ALL
+),
+series AS (
+  SELECT p.aphia_id, m.ym, c.num / c.weight AS sst, coalesce(c.n_cells, 0) AS n_cells,
+    CAST(coalesce(c.weight, 0) AS BIGINT) AS weight
+  FROM published p CROSS JOIN months m LEFT JOIN contrib c ON c.aphia_id = p.aphia_id AND c.ym = m.ym
+),
+vals AS (
+  SELECT l.aphia_id, l.gx, l.gy, cm.sst AS v, l.n AS w
+  FROM located l JOIN cell_mean cm ON cm.lat = l.field_lat AND cm.lon = l.field_lon
+  WHERE cm.sst IS NOT NULL
+),
+positions AS (
+  SELECT aphia_id, v,
+    (sum(w) OVER (PARTITION BY aphia_id ORDER BY v, gx, gy ROWS UNBOUNDED PRECEDING) - w / 2.0)
+      / sum(w) OVER (PARTITION BY aphia_id) AS p
+  FROM vals
+)
+"""
+
+
+def _quantiles_sql(levels: str) -> str:
+    return f"""WITH {SAMPLING_CTES},
+levels AS (SELECT CAST(unnest({levels}) AS DOUBLE) AS q),
+brackets AS (
+  SELECT aphia_id, q,
+    max_by(v, p) FILTER (WHERE p <= q) AS lo_v, max(p) FILTER (WHERE p <= q) AS lo_p,
+    min_by(v, p) FILTER (WHERE p > q) AS hi_v, min(p) FILTER (WHERE p > q) AS hi_p
+  FROM positions CROSS JOIN levels GROUP BY ALL
+),
+quantiles AS (
+  SELECT aphia_id, q, CASE WHEN lo_v IS NULL THEN hi_v WHEN hi_v IS NULL THEN lo_v
+    ELSE lo_v + (hi_v - lo_v) * (q - lo_p) / (hi_p - lo_p) END AS value
+  FROM brackets
+)"""
+
+
+FOOTPRINT_FIELD_CELLS_SQL = f"""WITH {SAMPLING_CTES}
+SELECT aphia_id, gx, gy, field_lat, field_lon FROM located"""
+
+SPECIES_MONTHLY_SST_SQL = f"WITH {SAMPLING_CTES} SELECT * FROM series"
+
+SPECIES_SST_QUANTILES_SQL = f"""{_quantiles_sql("[0.1, 0.25, 0.5, 0.75, 0.9]")}
+SELECT p.aphia_id, l.q, x.value FROM published p CROSS JOIN levels l
+LEFT JOIN quantiles x ON x.aphia_id = p.aphia_id AND x.q = l.q"""
+
+SPECIES_THERMAL_NICHE_SQL = f"""{_quantiles_sql("[0.1, 0.9]")}
+SELECT p.aphia_id,
+  (SELECT sum(w * v) / sum(w) FROM vals WHERE vals.aphia_id = p.aphia_id) AS mean,
+  (SELECT value FROM quantiles x WHERE x.aphia_id = p.aphia_id AND x.q = 0.1) AS p10,
+  (SELECT value FROM quantiles x WHERE x.aphia_id = p.aphia_id AND x.q = 0.9) AS p90,
+  (SELECT max(sst) - min(sst) FROM series s WHERE s.aphia_id = p.aphia_id) AS amp
+FROM published p"""
+
+GROUP_MONTHLY_SST_SQL = f"""WITH {SAMPLING_CTES},
+grp AS (
+  SELECT p.display_group, f.ym, sum(l.n * f.sst) AS num, sum(l.n) AS weight, count(*) AS n_cells
+  FROM located l JOIN published p USING (aphia_id)
+  JOIN field f ON f.lat = l.field_lat AND f.lon = l.field_lon
+  WHERE f.sst IS NOT NULL GROUP BY ALL
+)
+SELECT g.display_group, m.ym, c.num / c.weight AS sst, coalesce(c.n_cells, 0) AS n_cells,
+  CAST(coalesce(c.weight, 0) AS BIGINT) AS weight
+FROM (SELECT DISTINCT display_group FROM published) g CROSS JOIN months m
+LEFT JOIN grp c ON c.display_group = g.display_group AND c.ym = m.ym"""
+
+CATALOG_SERIES_SLOTS_SQL = f"""WITH {SAMPLING_CTES}
+SELECT s.aphia_id, CAST(t.t AS INTEGER) AS t, s.ym, CAST(printf('%.1f', s.sst) AS DOUBLE) + 0.0 AS sst
+FROM series s JOIN (SELECT ym, row_number() OVER (ORDER BY ym) - 1 AS t FROM months) t USING (ym)"""

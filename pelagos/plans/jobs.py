@@ -96,7 +96,7 @@ def build_field_job(spark: SparkSession, tables_dir: str, out_dir: str, params:
     """Daily grid tiles -> monthly field partitioned by month, and its axes."""
     grids = read_table(spark, tables_dir, "sst_grids")
     write_table(field.monthly_field(grids, params), f"{out_dir}/field", partition_by=("ym",))
-    stored = read_versioned(spark, f"{out_dir}/field")
+    stored = read_versioned(spark, f"{out_dir}/field").select("ym", "lat", "lon", "sst")
     first = stored.agg(F.min("ym").alias("ym")).first()["ym"]
     if first is None:
         raise RuntimeError("no month of the timeline has SST data")
@@ -118,7 +118,7 @@ class CatalogInputs:
         self.footprint = read_versioned(spark, f"{out_dir}/footprint")
         self.annual = read_versioned(spark, f"{out_dir}/annual")
         self.monthly = read_versioned(spark, f"{out_dir}/monthly")
-        self.field = read_versioned(spark, f"{out_dir}/field")
+        self.field = read_versioned(spark, f"{out_dir}/field").select("ym", "lat", "lon", "sst")
         self.density = read_versioned(spark, f"{out_dir}/density")
         self.cell_mean = field.cell_mean_field(self.field)
         self.published = catalog.publishable_species(self.species, self.footprint)
