@@ -249,3 +249,63 @@ def publish_monthly_documents(spark: SparkSession, tables_dir: str) -> DataFrame
 def publish_density_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     a = Atlas(spark, tables_dir)
     return documents.density_cells(a.density, a.cell_mean, a.field)
+
+
+# -- tiles --------------------------------------------------------------------------
+
+def _stored_field(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The monthly field written by the field job and read back, as the tile
+    job reads it; the small raster axis lookups then never rebuild it."""
+    return jobs.build_field_job(spark, tables_dir, fresh_dir(spark, "field"), PARAMS)
+
+
+def _tiles(spark: SparkSession, tables_dir: str):
+    from pelagos.plans.tiles import TileLayers
+
+    return TileLayers(_stored_field(spark, tables_dir), PARAMS)
+
+
+def tile_layers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _tiles(spark, tables_dir).layers
+
+
+def fill_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from pelagos.operators import raster
+
+    return raster.fill_gaps_cells(_tiles(spark, tables_dir).filled)
+
+
+def mercator_axes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from pelagos.operators import raster
+
+    return raster.mercator_axes(_stored_field(spark, tables_dir), PARAMS)
+
+
+def reproject_mercator(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _tiles(spark, tables_dir).values()
+
+
+def coverage_alpha(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _tiles(spark, tables_dir).alpha()
+
+
+def colorize_field_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from pelagos.operators import raster
+
+    return raster.colorize_cells(_tiles(spark, tables_dir).layers)
+
+
+def export_tiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _tiles(spark, tables_dir).images()
+
+
+def tile_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from pelagos.plans.tiles import manifest
+
+    return manifest(Atlas(spark, tables_dir).field, PARAMS)
+
+
+def render_tiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from pelagos.plans.tiles import render_tiles_job
+
+    return render_tiles_job(_stored_field(spark, tables_dir), f"{fresh_dir(spark, 'tiles')}/sst", PARAMS)

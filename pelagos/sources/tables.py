@@ -8,7 +8,7 @@ filters into the scan.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,16 +24,37 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(folder, name))
 
 
-@dataclass
 class AtlasTables:
-    """The landed inputs of one atlas run."""
+    """The landed inputs of one atlas run, each read on first use (so a
+    report lists only the files it actually scans)."""
 
-    taxa: DataFrame
-    checklist_pages: DataFrame
-    density_features: DataFrame
-    occurrences: DataFrame
-    sst_grids: DataFrame
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.folder = folder
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> "AtlasTables":
-        return cls(**{name: read_table(spark, folder, name) for name in TABLE_SCHEMAS})
+        return cls(spark, folder)
+
+    def _table(self, name: str) -> DataFrame:
+        return read_table(self.spark, self.folder, name)
+
+    @cached_property
+    def taxa(self) -> DataFrame:
+        return self._table("taxa")
+
+    @cached_property
+    def checklist_pages(self) -> DataFrame:
+        return self._table("checklist_pages")
+
+    @cached_property
+    def density_features(self) -> DataFrame:
+        return self._table("density_features")
+
+    @cached_property
+    def occurrences(self) -> DataFrame:
+        return self._table("occurrences")
+
+    @cached_property
+    def sst_grids(self) -> DataFrame:
+        return self._table("sst_grids")
