@@ -207,6 +207,42 @@ def species_quantiles(
     return grid.join(q, ["aphia_id", "q"], "left").select("aphia_id", "q", "value")
 
 
+def grouped_quantiles(
+    located: DataFrame, cell_mean: DataFrame, species: DataFrame, levels: Sequence[float]
+) -> DataFrame:
+    """Weighted quantiles from one aggregate pass over the footprint cells:
+    cells are first reduced to one row per species and distinct value (their
+    summed weight and the weights of the first and last cell in (gx, gy)
+    order), and only those rows are sorted. Each value group contributes the
+    positions of its first and last cell, between which the quantile curve
+    is flat, so the midpoint-rule result is kept while the sort runs over
+    distinct values (at most the field cells a species touches) instead of
+    every footprint cell."""
+    vals = cell_values(located, cell_mean)
+    order_key = F.struct("gx", "gy")
+    groups = vals.groupBy("aphia_id", "v").agg(
+        F.sum("w").alias("s"),
+        F.min_by("w", order_key).alias("w_first"),
+        F.max_by("w", order_key).alias("w_last"),
+    )
+    by_value = Window.partitionBy("aphia_id").orderBy("v")
+    before = F.coalesce(F.sum("s").over(by_value.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    total = F.sum("s").over(Window.partitionBy("aphia_id"))
+    g = groups.select("aphia_id", "v", "s", "w_first", "w_last", before.alias("c"), total.alias("t"))
+    points = g.select(
+        "aphia_id",
+        F.explode(
+            F.array(
+                F.struct(((F.col("c") + F.col("w_first") / 2.0) / F.col("t")).alias("p"), F.col("v").alias("v")),
+                F.struct(((F.col("c") + F.col("s") - F.col("w_last") / 2.0) / F.col("t")).alias("p"), F.col("v").alias("v")),
+            )
+        ).alias("pt"),
+    ).select("aphia_id", "pt.p", "pt.v").distinct()
+    q = weighted_quantiles(points, levels)
+    grid = species.select("aphia_id", F.explode(F.array(*[F.lit(float(x)) for x in levels])).alias("q"))
+    return grid.join(q, ["aphia_id", "q"], "left").select("aphia_id", "q", "value")
+
+
 # -- Reference SQL (DuckDB) ---------------------------------------------------
 # Field sampling stated with DuckDB ASOF joins (largest axis value at or
 # below, smallest at or above) instead of the window scans used above.

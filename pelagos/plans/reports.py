@@ -309,3 +309,59 @@ def render_tiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     from pelagos.plans.tiles import render_tiles_job
 
     return render_tiles_job(_stored_field(spark, tables_dir), f"{fresh_dir(spark, 'tiles')}/sst", PARAMS)
+
+
+# -- incremental and streaming ----------------------------------------------------
+
+def _species_snapshot(spark: SparkSession, tables_dir: str, out: str) -> DataFrame:
+    return jobs.curate_species_job(spark, tables_dir, out, PARAMS)
+
+
+def merge_new_occurrences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from pelagos.streaming import jobs as inc
+
+    out = fresh_dir(spark, "merge")
+    species = _species_snapshot(spark, tables_dir, out)
+    rows = Atlas(spark, tables_dir).tables.occurrences
+    return inc.merge_in_runs(spark, rows, species, f"{out}/store", inc.ingestion_cutoffs(rows, 4), PARAMS)
+
+
+def stream_occurrence_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from pelagos.sources.tables import table_path
+    from pelagos.streaming import jobs as inc
+
+    out = fresh_dir(spark, "stream-cube")
+    species = _species_snapshot(spark, tables_dir, out)
+    return inc.stream_occurrence_cube(spark, table_path(tables_dir, "occurrences"), species, out, PARAMS)
+
+
+def stream_monthly_field(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from pelagos.sources.tables import table_path
+    from pelagos.streaming import jobs as inc
+
+    out = fresh_dir(spark, "stream-field")
+    return inc.stream_monthly_field(spark, table_path(tables_dir, "sst_grids"), out, PARAMS)
+
+
+def stream_species_monthly_sst(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from pelagos.sources.tables import table_path
+    from pelagos.streaming import jobs as inc
+
+    out = fresh_dir(spark, "stream-series")
+    species = _species_snapshot(spark, tables_dir, out)
+    return inc.stream_species_monthly_sst(
+        spark, table_path(tables_dir, "occurrences"), table_path(tables_dir, "sst_grids"), species, out, PARAMS
+    )
+
+
+def refresh_atlas(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = fresh_dir(spark, "atlas")
+    steps = jobs.run_atlas(spark, tables_dir, out, PARAMS)
+    rows = [(i, name, status, detail) for i, (name, status, detail) in enumerate(steps)]
+    rows.append((len(rows), "exit_status", str(jobs.exit_status(steps)), out))
+    return spark.createDataFrame(rows, "seq int, step string, status string, detail string")
+
+
+def approx_species_sst_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    a = Atlas(spark, tables_dir)
+    return sampling.grouped_quantiles(a.located, a.cell_mean, a.published, PARAMS.quantile_levels)
