@@ -344,3 +344,6 @@ r AS (
   FROM raw
 )
 SELECT reason, count(*) AS n_rows, count(DISTINCT record_id) AS n_records FROM r GROUP BY reason"""
+
+FRAME_ROWS_SQL = f"""WITH {OCCURRENCE_CTES}
+SELECT aphia_id, ym, lng, lat, n FROM monthly"""
