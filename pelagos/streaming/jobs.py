@@ -24,6 +24,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pelagos.operators import field as fld
 from pelagos.operators import occurrences as occ
@@ -112,7 +113,8 @@ def monthly_field_stream(
         # Landed files are appended; a replayed batch lands the same files
         # again, which the first-landing rule of the field ignores.
         batch.write.mode("append").partitionBy("ym").parquet(landed_root)
-        landed = s.read.schema(SST_GRIDS.add("ym", "string")).parquet(landed_root).where(F.col("ym").isin(touched))
+        landed_schema = T.StructType([*SST_GRIDS.fields, T.StructField("ym", T.StringType())])
+        landed = s.read.schema(landed_schema).parquet(landed_root).where(F.col("ym").isin(touched))
         write_months(fld.monthly_field(landed.drop("ym"), params), f"{out_dir}/field", touched)
         months = sorted({*_known_months(s, out_dir), *touched})
         write_table(s.createDataFrame([(m,) for m in months], "ym string"), f"{out_dir}/field_months")
