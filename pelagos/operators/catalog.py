@@ -60,6 +60,7 @@ def month_index(field: DataFrame) -> DataFrame:
 def series_slots(monthly_sst: DataFrame, field: DataFrame) -> DataFrame:
     """One slot per species and field month in month order, rounded to one
     decimal, null where there is no temperature."""
+    # One row per field month (bounded by the timeline).
     return monthly_sst.join(F.broadcast(month_index(field)), "ym").select(
         "aphia_id", "t", "ym", safe_round("sst", 1).alias("sst")
     )

@@ -50,6 +50,7 @@ def classify_entries(entries: DataFrame, taxa: DataFrame) -> DataFrame:
     ``rank`` is the 1-based rank among the taxon's accepted entries by
     records descending (null as 0), ties in response order.
     """
+    # The taxon configuration is a short hand-kept list.
     cfg = F.broadcast(taxa.select("taxon", "display_group", "priority", "top_n"))
     e = entries.join(cfg, "taxon", "left")
     configured = F.col("priority").isNotNull()

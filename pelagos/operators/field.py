@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pelagos.functions import finite_or_null, month_spine
+from pelagos.operators.joins import broadcast_bounded
 from pelagos.params import AtlasParams
 
 
@@ -63,6 +64,11 @@ def sampled_days(grids: DataFrame, stride: int = 3) -> DataFrame:
     return ranked.where(F.col("position") % stride == 0).select("ym", "day", "position")
 
 
+def _timeline_months(params: AtlasParams) -> int:
+    start, end = params.start_year * 12, params.as_of.year * 12 + params.as_of.month - 1
+    return max(0, end - start + 1)
+
+
 def _in_timeline(params: AtlasParams) -> F.Column:
     return _ym().between(params.start_month, params.end_month)
 
@@ -72,9 +78,10 @@ def monthly_field(grids: DataFrame, params: AtlasParams = AtlasParams()) -> Data
     sampled daily values, null unless within the valid range, with longitudes
     wrapped to -180..180. Months without any file are absent."""
     files = first_landings(grids.where(_in_timeline(params)))
-    # Sampled days are bounded by the calendar (at most 31 per month), so the
-    # day list is broadcast and files are filtered before they are exploded.
-    days = F.broadcast(sampled_days(files, params.day_stride).select("day", "ym"))
+    # Sampled days are bounded by the calendar (at most 31 per timeline
+    # month), so the day list is broadcast and files are filtered before
+    # they are exploded.
+    days = broadcast_bounded(sampled_days(files, params.day_stride).select("day", "ym"), 31 * _timeline_months(params))
     cells = explode_cells(files.join(days, "day"), keep=("ym",))
     mean = cells.groupBy("ym", "lat", "lon").agg(F.avg("sst").alias("mean"))
     lo, hi = params.sst_valid_min, params.sst_valid_max

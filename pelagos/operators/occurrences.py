@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pelagos.functions import cell_key, lenient_int, month_key
 from pelagos.functions.columns import key_to_coord
 from pelagos.operators.curation import CURATION_CTES
+from pelagos.operators.joins import broadcast_bounded
 
 CUBE_KEYS = ["aphia_id", "gx", "gy", "year", "month"]
 
@@ -84,18 +85,19 @@ def occurrence_quality_report(occurrences: DataFrame) -> DataFrame:
     )
 
 
-def restrict_to_species(valid: DataFrame, species_ids: DataFrame) -> DataFrame:
-    """Semi join of records to a curated id list. The list is bounded by the
-    taxon quotas, so it is broadcast and the fact side never shuffles here."""
-    ids = F.broadcast(species_ids.select("aphia_id").where(F.col("aphia_id").isNotNull()))
+def restrict_to_species(valid: DataFrame, species_ids: DataFrame, bound_rows: int | None = None) -> DataFrame:
+    """Semi join of records to a curated id list. The curated list is bounded
+    by the sum of the taxon quotas; within the broadcast limit it is
+    broadcast and the fact side never shuffles for this join."""
+    ids = broadcast_bounded(species_ids.select("aphia_id").where(F.col("aphia_id").isNotNull()), bound_rows)
     return valid.join(ids, "aphia_id", "left_semi")
 
 
-def occurrence_cube(valid: DataFrame, species_ids: DataFrame) -> DataFrame:
+def occurrence_cube(valid: DataFrame, species_ids: DataFrame, bound_rows: int | None = None) -> DataFrame:
     """Record counts by species, cell, year and month. Null years and months
     form their own groups; out-of-range values are kept."""
     return (
-        restrict_to_species(valid, species_ids)
+        restrict_to_species(valid, species_ids, bound_rows)
         .groupBy(*CUBE_KEYS)
         .agg(F.count(F.lit(1)).alias("n"))
     )
@@ -200,13 +202,15 @@ def approx_cell_universe(footprint: DataFrame, lg_config_k: int = 14) -> DataFra
     )
 
 
-def approx_species_cell_counts(valid: DataFrame, species_ids: DataFrame, lg_config_k: int = 14) -> DataFrame:
+def approx_species_cell_counts(
+    valid: DataFrame, species_ids: DataFrame, lg_config_k: int = 14, bound_rows: int | None = None
+) -> DataFrame:
     """Estimated distinct cells per curated species straight from the valid
     records, without building the footprint: one sketch per species, merged
     map-side, so the hot species costs one sketch per task. Small counts are
     kept exactly by the sketch's list and set modes."""
     return (
-        restrict_to_species(valid, species_ids)
+        restrict_to_species(valid, species_ids, bound_rows)
         .groupBy("aphia_id")
         .agg(
             F.hll_sketch_estimate(F.hll_sketch_agg(_cell_hash(), lg_config_k))

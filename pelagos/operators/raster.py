@@ -100,6 +100,7 @@ def fill_gaps(rows: DataFrame, layers: DataFrame, rounds: int = 6) -> DataFrame:
             F.first(F.when(F.col("s.kind") == 0, F.col("orig")), ignorenulls=True).alias("orig"),
         )
         cur = got.select("layer", "yi", "n_rows", _neighbour_mean(F.col("vals"), F.col("below"), F.col("above")).alias("vals"), "orig")
+    # One row per layer (field months plus the mean layer).
     means = F.broadcast(layers.groupBy("layer").agg(F.avg("sst").alias("layer_mean")))
     return cur.join(means, "layer", "left").select(
         "layer",
@@ -202,6 +203,7 @@ def _column_pass(rows: DataFrame, col_taps: DataFrame, value_col: str) -> DataFr
 def _row_pass(rows: DataFrame, row_taps: DataFrame, value_col: str) -> DataFrame:
     """Pair the two source rows of every output row (one shuffle) and blend
     them: ``a0 * (1 - f) + a1 * f`` element by element."""
+    # Two taps per output row: bounded by the raster height, not the data.
     long_taps = F.broadcast(
         row_taps.select("out_idx", "f", F.explode(F.array(
             F.struct(F.col("i0").alias("yi"), F.lit(0).alias("tap")),
@@ -270,6 +272,7 @@ def coverage_alpha(filled: DataFrame, field: DataFrame, params: AtlasParams = At
         F.transform("_c", lambda c: F.array_min(F.slice(F.col("m"), c["jlo"] + 1, c["jhi"] - c["jlo"] + 1))).alias("bmin"),
         F.transform("_c", lambda c: F.array_max(F.slice(F.col("m"), c["jlo"] + 1, c["jhi"] - c["jlo"] + 1))).alias("bmax"),
     )
+    # At most 2 * supersample source rows per output row (raster-bounded).
     need = F.broadcast(per_py.select("py", "taps", F.explode("need").alias("yi")))
     grouped = bounds.join(need, "yi").groupBy("layer", "py").agg(
         F.first("taps").alias("taps"),

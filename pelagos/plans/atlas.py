@@ -18,6 +18,11 @@ from pelagos.params import AtlasParams
 from pelagos.sources import AtlasTables
 
 
+def quota_bound(taxa: DataFrame) -> int:
+    """The sum of the taxon quotas, read from the (small) configuration."""
+    return int(taxa.agg(F.coalesce(F.sum("top_n"), F.lit(0))).first()[0])
+
+
 class Atlas:
     def __init__(self, spark: SparkSession, tables_dir: str, params: AtlasParams = AtlasParams()):
         self.spark = spark
@@ -43,9 +48,14 @@ class Atlas:
     def valid(self) -> DataFrame:
         return occurrences.valid_occurrences(self.tables.occurrences, self.params.cells_per_degree)
 
+    @cached_property
+    def species_bound(self) -> int:
+        """Most species curation can keep: the sum of the taxon quotas."""
+        return quota_bound(self.tables.taxa)
+
     @cached_property
     def cube(self) -> DataFrame:
-        return occurrences.occurrence_cube(self.valid, self.species)
+        return occurrences.occurrence_cube(self.valid, self.species, self.species_bound)
 
     @cached_property
     def footprint(self) -> DataFrame:

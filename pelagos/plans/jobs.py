@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from pelagos.operators import catalog, curation, documents, field, occurrences, sampling
 from pelagos.params import AtlasParams
+from pelagos.plans.atlas import quota_bound
 from pelagos.sinks.files import publish_files
 from pelagos.sinks.tables import has_table, read_versioned, write_table
 from pelagos.sources import AtlasTables, read_table
@@ -60,7 +61,8 @@ def build_footprints_job(spark: SparkSession, tables_dir: str, out_dir: str, par
     species = read_versioned(spark, f"{out_dir}/species")
     occ = read_table(spark, tables_dir, "occurrences")
     valid = occurrences.valid_occurrences(occ, params.cells_per_degree)
-    write_table(occurrences.occurrence_cube(valid, species), f"{out_dir}/cube")
+    bound = quota_bound(read_table(spark, tables_dir, "taxa"))
+    write_table(occurrences.occurrence_cube(valid, species, bound), f"{out_dir}/cube")
     cube = read_versioned(spark, f"{out_dir}/cube")
     write_table(occurrences.footprints(cube, params.cells_per_degree), f"{out_dir}/footprint")
     write_table(occurrences.annual_counts(cube, params.start_year), f"{out_dir}/annual")

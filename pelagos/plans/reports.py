@@ -104,7 +104,7 @@ def approx_cell_universe(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_species_cell_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     a = Atlas(spark, tables_dir)
-    return occurrences.approx_species_cell_counts(a.valid, a.species)
+    return occurrences.approx_species_cell_counts(a.valid, a.species, bound_rows=a.species_bound)
 
 
 def species_cell_richness(spark: SparkSession, tables_dir: str) -> DataFrame:

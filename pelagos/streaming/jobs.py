@@ -208,6 +208,7 @@ def merge_new_occurrences(spark: SparkSession, occurrences: DataFrame, species:
     positioned = _merge_position(occurrences)
     current = _current_version(store)
     if current is not None:
+        # The merge position is a single row by construction.
         mark = F.broadcast(spark.read.parquet(f"{current}/mark"))
         positioned = positioned.join(mark, F.col("_pos") > F.col("pos"), "left_semi")
     if until is not None:
