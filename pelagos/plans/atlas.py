@@ -1,9 +1,13 @@
 """Lazy composition of the atlas tables over one folder of landed inputs.
 
-``Atlas`` wires the operators together. Each property is a lazily built
-DataFrame plan (nothing runs until an action), so a report asks for exactly
-the tables it needs and Catalyst sees the whole plan: shared sub-plans such
-as the occurrence cube are planned once and their exchanges reused.
+``Atlas`` wires the operators together. Each property is built on first use,
+so a report asks for exactly the tables it needs. The three shared
+intermediates -- the curated species, the occurrence count cube and the
+monthly field -- are materialised once with a reliable ``checkpoint()`` in
+the session's checkpoint folder: every later branch (axis lookups, weights,
+month spines, quantile windows) then reads those small tables instead of
+re-planning a scan of the raw facts, and a lost executor never replays the
+raw scan.
 """
 
 from __future__ import annotations
@@ -37,7 +41,7 @@ class Atlas:
 
     @cached_property
     def species(self) -> DataFrame:
-        return curation.curate_species(self.entries, self.tables.taxa)
+        return curation.curate_species(self.entries, self.tables.taxa).checkpoint(eager=True)
 
     @cached_property
     def density(self) -> DataFrame:
@@ -55,7 +59,7 @@ class Atlas:
 
     @cached_property
     def cube(self) -> DataFrame:
-        return occurrences.occurrence_cube(self.valid, self.species, self.species_bound)
+        return occurrences.occurrence_cube(self.valid, self.species, self.species_bound).checkpoint(eager=True)
 
     @cached_property
     def footprint(self) -> DataFrame:
@@ -72,7 +76,7 @@ class Atlas:
     # -- field --------------------------------------------------------------
     @cached_property
     def field(self) -> DataFrame:
-        return field.monthly_field(self.tables.sst_grids, self.params)
+        return field.monthly_field(self.tables.sst_grids, self.params).checkpoint(eager=True)
 
     @cached_property
     def cell_mean(self) -> DataFrame:
