@@ -242,6 +242,20 @@ def enrich_species(species: DataFrame, footprint: DataFrame, annual: DataFrame)
     )
 
 
+def species_latitude_range(footprint: DataFrame, species: DataFrame, cells_per_degree: int = 10) -> DataFrame:
+    """Per published species: the southernmost and northernmost footprint
+    cell latitudes and the record-weighted mean latitude of its cells -- the
+    figures a range-shift check compares between runs."""
+    per = footprint.groupBy("aphia_id").agg(
+        F.min("lat").alias("lat_min"),
+        F.max("lat").alias("lat_max"),
+        # Weighted on the integer keys, so the sum is exact at any volume.
+        (F.sum(F.col("n") * F.col("gy")) / F.sum("n") / F.lit(float(cells_per_degree))).alias("lat_mean"),
+        F.sum("n").alias("n"),
+    )
+    return per.join(species.select("aphia_id"), "aphia_id").select("aphia_id", "lat_min", "lat_max", "lat_mean", "n")
+
+
 # -- Reference SQL (DuckDB) ---------------------------------------------------
 # Occurrence results stated directly in SQL; builds on the curation CTEs.
 
@@ -351,3 +365,8 @@ SELECT reason, count(*) AS n_rows, count(DISTINCT record_id) AS n_records FROM r
 
 FRAME_ROWS_SQL = f"""WITH {OCCURRENCE_CTES}
 SELECT aphia_id, ym, lng, lat, n FROM monthly"""
+
+SPECIES_LATITUDE_RANGE_SQL = f"""WITH {OCCURRENCE_CTES}
+SELECT aphia_id, min(lat) AS lat_min, max(lat) AS lat_max, sum(n * gy) / sum(n) / 10.0 AS lat_mean,
+  CAST(sum(n) AS BIGINT) AS n
+FROM footprint WHERE aphia_id IN (SELECT aphia_id FROM published) GROUP BY aphia_id"""

@@ -28,7 +28,7 @@ from pelagos.params import AtlasParams
 from pelagos.plans.atlas import quota_bound
 from pelagos.sinks.files import publish_files
 from pelagos.sinks.tables import has_table, read_versioned, write_table
-from pelagos.sources import AtlasTables, read_table
+from pelagos.sources import read_table
 
 log = logging.getLogger("pelagos")
 
@@ -191,7 +191,3 @@ def run_atlas(spark: SparkSession, tables_dir: str, out_dir: str, params: AtlasP
 def exit_status(steps: list[tuple[str, str, str]]) -> int:
     """1 if the catalog step did not succeed, else 0."""
     return 0 if any(s == "build_catalog" and st == "ok" for s, st, _ in steps) else 1
-
-
-def tables(spark: SparkSession, tables_dir: str) -> AtlasTables:
-    return AtlasTables.read(spark, tables_dir)

@@ -107,6 +107,11 @@ def approx_species_cell_counts(spark: SparkSession, tables_dir: str) -> DataFram
     return occurrences.approx_species_cell_counts(a.valid, a.species, bound_rows=a.species_bound)
 
 
+def species_latitude_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    a = Atlas(spark, tables_dir)
+    return occurrences.species_latitude_range(a.footprint, a.published, PARAMS.cells_per_degree)
+
+
 def species_cell_richness(spark: SparkSession, tables_dir: str) -> DataFrame:
     return occurrences.species_cell_richness(Atlas(spark, tables_dir).footprint)
 

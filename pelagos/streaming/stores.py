@@ -32,14 +32,6 @@ def upsert(spark: SparkSession, root: str, updates: DataFrame, keys: Sequence[st
     write_table(merged, root)
 
 
-def read_or_empty(spark: SparkSession, root: str, schema: str) -> DataFrame:
-    return read_versioned(spark, root) if has_table(root) else spark.createDataFrame([], schema)
-
-
-def month_roots(root: str) -> str:
-    return root.rstrip("/")
-
-
 def write_months(field_months: DataFrame, root: str, months: Sequence[str]) -> None:
     """Publish each touched month of a field as its own versioned table, so
     only those months are rewritten."""

@@ -23,6 +23,8 @@ CASES = {
     "monthly_cells": (reports.monthly_cells, occurrences.MONTHLY_CELLS_SQL),
     "cell_universe": (reports.cell_universe, occurrences.CELL_UNIVERSE_SQL),
     "species_cell_richness": (reports.species_cell_richness, occurrences.SPECIES_CELL_RICHNESS_SQL),
+    "species_latitude_range": (reports.species_latitude_range, occurrences.SPECIES_LATITUDE_RANGE_SQL),
+    "approx_species_sst_quantiles": (reports.approx_species_sst_quantiles, sampling.SPECIES_SST_QUANTILES_SQL),
     "species_monthly_occupancy": (reports.species_monthly_occupancy, occurrences.SPECIES_MONTHLY_OCCUPANCY_SQL),
     "publishable_species": (reports.publishable_species, occurrences.PUBLISHABLE_SPECIES_SQL),
     "species_ids": (reports.species_ids, occurrences.SPECIES_IDS_SQL),
