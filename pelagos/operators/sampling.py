@@ -181,7 +181,7 @@ def niche_table(
     mean = vals.groupBy("aphia_id").agg(
         F.try_divide(F.sum(F.col("w") * F.col("v")), F.sum("w")).alias("mean")
     )
-    q = weighted_quantiles(quantile_positions(vals), levels)
+    q = weighted_quantiles(grouped_positions(vals), levels)
     lo, hi = levels[0], levels[-1]
     qs = q.groupBy("aphia_id").agg(
         F.max(F.when(F.col("q") == lo, F.col("value"))).alias("p10"),
@@ -202,23 +202,17 @@ def species_quantiles(
 ) -> DataFrame:
     """Weighted quantiles of the cell all-time means at each level, one row
     per species and level; null for species without an ocean cell."""
-    q = weighted_quantiles(quantile_positions(cell_values(located, cell_mean)), levels)
-    grid = species.select("aphia_id", F.explode(F.array(*[F.lit(float(x)) for x in levels])).alias("q"))
-    return grid.join(q, ["aphia_id", "q"], "left").select("aphia_id", "q", "value")
+    return grouped_quantiles(located, cell_mean, species, levels)
 
 
-def grouped_quantiles(
-    located: DataFrame, cell_mean: DataFrame, species: DataFrame, levels: Sequence[float]
-) -> DataFrame:
-    """Weighted quantiles from one aggregate pass over the footprint cells:
-    cells are first reduced to one row per species and distinct value (their
-    summed weight and the weights of the first and last cell in (gx, gy)
-    order), and only those rows are sorted. Each value group contributes the
-    positions of its first and last cell, between which the quantile curve
-    is flat, so the midpoint-rule result is kept while the sort runs over
-    distinct values (at most the field cells a species touches) instead of
-    every footprint cell."""
-    vals = cell_values(located, cell_mean)
+def grouped_positions(vals: DataFrame) -> DataFrame:
+    """Midpoint-rule positions from one aggregate pass: cells are reduced to
+    one row per species and distinct value (summed weight, and the weights
+    of the first and last cell in (gx, gy) order). Between a value group's
+    first and last cell the quantile curve is flat, so the two end points
+    per group give exactly the per-cell result, while the per-species sort
+    runs over distinct values -- at most the field cells a species touches
+    -- instead of every footprint cell of a hot species."""
     order_key = F.struct("gx", "gy")
     groups = vals.groupBy("aphia_id", "v").agg(
         F.sum("w").alias("s"),
@@ -229,7 +223,7 @@ def grouped_quantiles(
     before = F.coalesce(F.sum("s").over(by_value.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     total = F.sum("s").over(Window.partitionBy("aphia_id"))
     g = groups.select("aphia_id", "v", "s", "w_first", "w_last", before.alias("c"), total.alias("t"))
-    points = g.select(
+    return g.select(
         "aphia_id",
         F.explode(
             F.array(
@@ -238,7 +232,13 @@ def grouped_quantiles(
             )
         ).alias("pt"),
     ).select("aphia_id", "pt.p", "pt.v").distinct()
-    q = weighted_quantiles(points, levels)
+
+
+def grouped_quantiles(
+    located: DataFrame, cell_mean: DataFrame, species: DataFrame, levels: Sequence[float]
+) -> DataFrame:
+    """Weighted quantiles per species and level from grouped positions."""
+    q = weighted_quantiles(grouped_positions(cell_values(located, cell_mean)), levels)
     grid = species.select("aphia_id", F.explode(F.array(*[F.lit(float(x)) for x in levels])).alias("q"))
     return grid.join(q, ["aphia_id", "q"], "left").select("aphia_id", "q", "value")
 

@@ -114,3 +114,16 @@ def test_weighted_quantile_matches_numpy_model(spark):
         assert got == {q: got[q] for q in levels}
         for q in levels:
             assert abs(got[q] - want[q]) < 1e-12
+
+
+def test_grouped_positions_equal_per_cell_positions_with_ties(spark):
+    import numpy as np
+
+    rng = np.random.default_rng(11)
+    rows = [(1, i, int(rng.integers(0, 3)), float(rng.integers(0, 4)), int(rng.integers(1, 9))) for i in range(40)]
+    vals = spark.createDataFrame(rows, "aphia_id long, gx int, gy int, v double, w long")
+    levels = [0.0, 0.05, 0.1, 0.33, 0.5, 0.77, 0.9, 1.0]
+    per_cell = {r.q: r.value for r in sampling.weighted_quantiles(sampling.quantile_positions(vals), levels).collect()}
+    grouped = {r.q: r.value for r in sampling.weighted_quantiles(sampling.grouped_positions(vals), levels).collect()}
+    for q in levels:
+        assert grouped[q] == pytest.approx(per_cell[q], abs=1e-12)
