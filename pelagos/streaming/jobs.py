@@ -120,7 +120,7 @@ def monthly_field_stream(
         write_table(s.createDataFrame([(m,) for m in months], "ym string"), f"{out_dir}/field_months")
         log.info("field batch %d refreshed months %s", batch_id, touched)
         if on_batch is not None:
-            on_batch(batch_id)
+            on_batch(batch_id, touched)
 
     return (
         files.writeStream.option("checkpointLocation", checkpoint)
@@ -150,32 +150,62 @@ def stream_monthly_field(spark: SparkSession, source: str, out_dir: str,
     return field.select("ym", "lat", "lon", "sst")
 
 
-def refresh_series(spark: SparkSession, species: DataFrame, out_dir: str, params: AtlasParams) -> None:
-    """Recompute the species series from the current cube and field stores."""
+def _axes(field: DataFrame) -> DataFrame:
+    return field.select(F.lit("lat").alias("axis"), F.col("lat").alias("coord")).union(
+        field.select(F.lit("lon"), F.col("lon"))
+    ).distinct()
+
+
+def refresh_series(spark: SparkSession, species: DataFrame, out_dir: str, params: AtlasParams,
+                   months: Sequence[str] | None = None) -> None:
+    """Recompute the species series from the current cube and field stores.
+
+    The series is stored one versioned table per month. After a field batch
+    only its touched ``months`` are recomputed, unless the field's axes
+    changed (which can move cells onto other field cells); after a cube
+    batch every month is."""
     field = stored_field(spark, out_dir)
     if field is None or not has_table(f"{out_dir}/cube"):
         return
     field = field.select("ym", "lat", "lon", "sst")
+    all_months = _known_months(spark, out_dir)
+    axes = _axes(field)
+    if months is not None and has_table(f"{out_dir}/series_axes"):
+        stored_axes = read_versioned(spark, f"{out_dir}/series_axes")
+        unchanged = axes.exceptAll(stored_axes).isEmpty() and stored_axes.exceptAll(axes).isEmpty()
+        if not unchanged:
+            months = None
+    targets = all_months if months is None else [m for m in months if m in all_months]
     footprint = occ.footprints(read_versioned(spark, f"{out_dir}/cube"), params.cells_per_degree)
     published = species.join(footprint.select("aphia_id").distinct(), "aphia_id", "left_semi")
     located = sampling.footprint_field_cells(footprint, field, params.cells_per_degree)
-    write_table(sampling.weighted_monthly_sst(located, field, published.select("aphia_id")), f"{out_dir}/series")
+    series = sampling.weighted_monthly_sst(located, field.where(F.col("ym").isin(targets)), published.select("aphia_id"))
+    write_months(series, f"{out_dir}/series", targets)
+    write_table(axes, f"{out_dir}/series_axes")
+
+
+def stored_series(spark: SparkSession, out_dir: str) -> DataFrame:
+    return read_months(spark, f"{out_dir}/series", _known_months(spark, out_dir))
 
 
 def stream_species_monthly_sst(spark: SparkSession, occurrence_source: str, grid_source: str,
                                species: DataFrame, out_dir: str, params: AtlasParams = AtlasParams()) -> DataFrame:
-    """Run both streams; after each micro-batch of either, refresh the
-    series from the stores. Returns the series once both have caught up."""
-    def refresh(_batch_id: int) -> None:
+    """Run both streams; after each micro-batch, refresh the series from the
+    stores (touched months after a field batch, all months after a cube
+    batch). Returns the series once both have caught up."""
+    def after_field(_batch_id: int, touched: Sequence[str]) -> None:
+        refresh_series(spark, species, out_dir, params, touched)
+
+    def after_cube(_batch_id: int) -> None:
         refresh_series(spark, species, out_dir, params)
 
-    field_q = monthly_field_stream(spark, grid_source, out_dir, f"{out_dir}/_stream_field", params, on_batch=refresh)
+    field_q = monthly_field_stream(spark, grid_source, out_dir, f"{out_dir}/_stream_field", params, on_batch=after_field)
     cube_q = occurrence_cube_stream(spark, occurrence_source, species, f"{out_dir}/cube", f"{out_dir}/_stream_cube",
-                                    params, on_batch=refresh)
+                                    params, on_batch=after_cube)
     _run(field_q)
     _run(cube_q)
     refresh_series(spark, species, out_dir, params)
-    return read_versioned(spark, f"{out_dir}/series")
+    return stored_series(spark, out_dir).select("aphia_id", "ym", "sst", "n_cells", "weight")
 
 
 # -- incremental batch merge ----------------------------------------------------
