@@ -57,3 +57,33 @@ def test_cube_stream_resumes_after_new_files_land(spark, data_root):
     # Same checkpoint: only the new file is read, nothing is counted twice.
     final = inc.stream_occurrence_cube(spark, staged, a.species, out)
     assert _cube_rows(final) == _cube_rows(a.cube)
+
+
+def test_field_stream_resamples_months_when_late_files_land(spark, data_root):
+    from pyspark.sql import functions as F
+
+    from pelagos.operators import field as fld
+
+    tables = os.path.join(data_root, "sf0.001")
+    grids = spark.read.parquet(table_path(tables, "sst_grids"))
+    cut = grids.agg(F.percentile_approx("landed_at", 0.5)).first()[0]
+    staged = tempfile.mkdtemp(prefix="pelagos-tiles-")
+    scratch = tempfile.mkdtemp(prefix="pelagos-tiles-parts-")
+
+    def land(df, name):
+        df.coalesce(1).write.parquet(os.path.join(scratch, name))
+        for f in os.listdir(os.path.join(scratch, name)):
+            if f.endswith(".parquet"):
+                shutil.copy(os.path.join(scratch, name, f), os.path.join(staged, f"{name}.parquet"))
+
+    land(grids.where(F.col("landed_at") <= cut), "early")
+    out = fresh_dir(spark, "field-stream-test")
+    inc.stream_monthly_field(spark, staged, out)
+    # Files landing late can add days to months already built.
+    land(grids.where(F.col("landed_at") > cut), "late")
+    final = inc.stream_monthly_field(spark, staged, out)
+    want = fld.monthly_field(grids)
+    key = ["ym", "lat", "lon", "sst"]
+    assert sorted(map(tuple, final.select(*key).fillna(-999.0).collect())) == sorted(
+        map(tuple, want.select(*key).fillna(-999.0).collect())
+    )
