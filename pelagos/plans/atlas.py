@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from pelagos.operators import catalog, curation, field, occurrences, sampling
 from pelagos.params import AtlasParams
+from pelagos.session import use_checkpoint_root
 from pelagos.sources import AtlasTables
 
 
@@ -30,6 +31,7 @@ def quota_bound(taxa: DataFrame) -> int:
 class Atlas:
     def __init__(self, spark: SparkSession, tables_dir: str, params: AtlasParams = AtlasParams()):
         self.spark = spark
+        use_checkpoint_root(spark)
         self.tables_dir = tables_dir
         self.params = params
         self.tables = AtlasTables.read(spark, tables_dir)

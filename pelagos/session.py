@@ -28,3 +28,12 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, label: str) -> str:
     """A new, unused folder under the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+def use_checkpoint_root(spark: SparkSession) -> str:
+    """Make ``DataFrame.checkpoint()`` write under the session's checkpoint
+    root (a SparkContext only reads ``spark.checkpoint.dir`` at start)."""
+    root = checkpoint_root(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
+    return root
