@@ -73,7 +73,7 @@ def occurrence_cube_stream(
     def merge(batch: DataFrame, batch_id: int) -> None:
         upsert(batch.sparkSession, store, batch, occ.CUBE_KEYS)
         if on_batch is not None:
-            on_batch(batch_id)
+            on_batch(batch_id, batch.select("aphia_id").distinct())
 
     return (
         counts.writeStream.outputMode("update")
@@ -157,30 +157,44 @@ def _axes(field: DataFrame) -> DataFrame:
 
 
 def refresh_series(spark: SparkSession, species: DataFrame, out_dir: str, params: AtlasParams,
-                   months: Sequence[str] | None = None) -> None:
+                   months: Sequence[str] | None = None, touched_species: DataFrame | None = None) -> None:
     """Recompute the species series from the current cube and field stores.
 
     The series is stored one versioned table per month. After a field batch
-    only its touched ``months`` are recomputed, unless the field's axes
-    changed (which can move cells onto other field cells); after a cube
-    batch every month is."""
+    only its touched ``months`` are recomputed; after a cube batch only the
+    ``touched_species`` are, and upserted into every month. Either falls back
+    to a full recompute when the field's axes changed (cells can then move
+    onto other field cells) or no series is stored yet."""
     field = stored_field(spark, out_dir)
     if field is None or not has_table(f"{out_dir}/cube"):
         return
     field = field.select("ym", "lat", "lon", "sst")
     all_months = _known_months(spark, out_dir)
     axes = _axes(field)
-    if months is not None and has_table(f"{out_dir}/series_axes"):
+    # Partial refreshes need a complete stored series on the same axes.
+    complete = has_table(f"{out_dir}/series_axes") and all(
+        has_table(f"{out_dir}/series/ym={m}") for m in all_months
+    )
+    if complete:
         stored_axes = read_versioned(spark, f"{out_dir}/series_axes")
-        unchanged = axes.exceptAll(stored_axes).isEmpty() and stored_axes.exceptAll(axes).isEmpty()
-        if not unchanged:
-            months = None
+        complete = axes.exceptAll(stored_axes).isEmpty() and stored_axes.exceptAll(axes).isEmpty()
+    if not complete:
+        months, touched_species = None, None
     targets = all_months if months is None else [m for m in months if m in all_months]
     footprint = occ.footprints(read_versioned(spark, f"{out_dir}/cube"), params.cells_per_degree)
     published = species.join(footprint.select("aphia_id").distinct(), "aphia_id", "left_semi")
+    if touched_species is not None and months is None:
+        ids = touched_species.select("aphia_id").distinct()
+        footprint = footprint.join(F.broadcast(ids), "aphia_id", "left_semi")
+        published = published.join(F.broadcast(ids), "aphia_id", "left_semi")
     located = sampling.footprint_field_cells(footprint, field, params.cells_per_degree)
     series = sampling.weighted_monthly_sst(located, field.where(F.col("ym").isin(targets)), published.select("aphia_id"))
-    write_months(series, f"{out_dir}/series", targets)
+    if touched_species is not None and months is None:
+        series = series.checkpoint(eager=True)
+        for ym in targets:
+            upsert(spark, f"{out_dir}/series/ym={ym}", series.where(F.col("ym") == ym), ["aphia_id", "ym"])
+    else:
+        write_months(series, f"{out_dir}/series", targets)
     write_table(axes, f"{out_dir}/series_axes")
 
 
@@ -196,8 +210,8 @@ def stream_species_monthly_sst(spark: SparkSession, occurrence_source: str, grid
     def after_field(_batch_id: int, touched: Sequence[str]) -> None:
         refresh_series(spark, species, out_dir, params, touched)
 
-    def after_cube(_batch_id: int) -> None:
-        refresh_series(spark, species, out_dir, params)
+    def after_cube(_batch_id: int, touched: DataFrame) -> None:
+        refresh_series(spark, species, out_dir, params, touched_species=touched)
 
     field_q = monthly_field_stream(spark, grid_source, out_dir, f"{out_dir}/_stream_field", params, on_batch=after_field)
     cube_q = occurrence_cube_stream(spark, occurrence_source, species, f"{out_dir}/cube", f"{out_dir}/_stream_cube",
