@@ -113,7 +113,10 @@ def _repeated_words(row: DataFrame) -> DataFrame:
 
 
 def keep(ledger_rows: DataFrame, policy: Sequence[str], rules: Sequence[Rule] = RULES) -> DataFrame:
-    """Appends ``kept``: the document passed every rule of ``policy``."""
+    """Appends ``kept``: the document passed every rule of ``policy``.
+
+    To filter by it, store the ledger first: the planner would otherwise move
+    the filter, and with it all measurements, into the scan of the texts."""
     return with_columns(ledger_rows, {"kept": F.col("failures").bitwiseAND(F.lit(policy_mask(policy, rules))) == 0})
 
 
