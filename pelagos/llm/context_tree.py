@@ -1,14 +1,14 @@
 """Language-model scores by context-tree weighting.
 
-The model predicts a text byte by byte, and each byte bit by bit, from the
-bytes before it. The context is itself read bit by bit, so a context tree has
-a node for every number of context bits. Each node holds a Krichevsky-Trofimov
-estimate for its own counts, and the tree mixes the estimates of all depths by
-how well they have coded the training texts.
-
-Context bytes are folded to a few bits each, nearer ones to more. That bounds
-the tree, however large the corpus is, while every byte of it is counted.
-A unigram word model with add-one smoothing serves as a base to compare with.
+The model predicts a text byte by byte, and each byte bit by bit, from up to
+five bytes before it. Every context of a tree, from no byte to five, holds
+Krichevsky-Trofimov estimates for its own counts, and the tree mixes the
+estimates of all depths by how well they have coded the training texts.
+
+All bytes of the corpus are counted, while the tree has a bound: contexts get a
+node from a number of occurrences on that rises with the corpus, and rarer ones
+share one under the longest context they end with. A unigram word model with
+add-one smoothing serves as a base to compare with.
 """
 
 from __future__ import annotations
@@ -17,61 +17,33 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pelagos.llm.tables import saved, slices
 
-#: Bits that remain of the bytes before, nearest first, and bits of a hash of
-#: the word up to here, which follow them in the context.
-FOLDED = (5, 2)
-BEGINNING = 10
-DEPTH = sum(FOLDED) + BEGINNING
-#: An odd multiplier, its inverse modulo 2 ** 64, and one that spreads hashes.
-STEP = 0x9E3779B97F4A7C15
-BACK = pow(STEP, -1, 1 << 64)
-SPREAD = np.uint64(0xD6E8FEB86659FD93)
+#: Bytes of the longest context.
+DEPTH = 5
 #: Follows every text; no UTF-8 text holds this byte.
 END = 0xFF
 
 
-def _fold() -> np.ndarray:
-    """Bytes in 32 classes: letters without case and UTF-8 continuation bytes
-    by their low five bits, digits, other marks, and white space as 0."""
-    byte = np.arange(256)
-    fold = np.where((byte & 0x5F > 0x40) & (byte & 0x5F <= 0x5A) & (byte < 0x80), byte & 31, 28)
-    fold = np.where((byte >= 0x30) & (byte <= 0x39), 27, fold)
-    fold = np.where((byte >= 0x80) & (byte < 0xC0), byte & 31, np.where(byte >= 0xC0, 29, fold))
-    return np.where((byte <= 0x20) | (byte == END), 0, fold).astype(np.int32)
-
-
-FOLD = _fold()
-
-
-def events(texts: bytes) -> np.ndarray:
-    """For each byte of texts that ``END`` closes: its context and itself, as
-    one number below 2 ** (DEPTH + 8)."""
+def contexts(texts: bytes) -> np.ndarray:
+    """For each byte of texts that ``END`` closes: the ``DEPTH`` bytes before
+    it, the nearest lowest. Before the start of a text there are only ends."""
     byte = np.frombuffer(texts, np.uint8)
-    if not len(byte):
-        return np.empty(0, np.int32)
-    before = np.r_[np.uint8(END), byte[:-1]]
     place = np.arange(len(byte))
-    start = np.maximum.accumulate(np.where((before == END) | (before == 0x20), place, 0))  # of the word that the byte belongs to
-    # Sums of the bytes times powers of an odd number; a word's part of them, moved to place 0, is the hash of its beginning.
-    power, back = (np.cumprod(np.r_[np.uint64(1), np.full(len(byte) - 1, m, np.uint64)]) for m in (STEP, BACK))
-    sums = np.cumsum(np.r_[np.uint64(0), (byte[:-1] + np.uint64(1)) * power[:-1]])
-    beginning = (sums - sums[start]) * back[start] * SPREAD >> np.uint64(64 - BEGINNING)
-    context = np.zeros(len(byte), np.int32)
-    for n, bits in enumerate(FOLDED):
-        near = FOLD[np.r_[np.full(min(n + 1, len(byte)), END, np.uint8), byte[:max(0, len(byte) - n - 1)]]]
-        near[place - n <= start] = FOLD[END]  # nothing before the word
-        if n == 0:
-            near = np.where(place == start, FOLD[before], near)
-        context = context << bits | near >> 5 - bits
-    return (context << BEGINNING | beginning.astype(np.int32)) << 8 | byte
+    starts = np.r_[True, byte[:-1] == END][:len(byte)]
+    within = place - np.maximum.accumulate(np.where(starts, place, 0))
+    out = np.zeros(len(byte), np.int64)
+    for back in range(1, DEPTH + 1):
+        before = np.where(within >= back, np.r_[np.zeros(back, np.uint8), byte][:len(byte)], END)
+        out |= before.astype(np.int64) << 8 * (back - 1)
+    return out
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
@@ -94,9 +66,9 @@ def _bit_counts(counts: np.ndarray) -> np.ndarray:
 def _weigh(bits: np.ndarray, below: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
     """Log-probability that a node's subtree gives to all that the node has
     seen, and the share of the node's own estimator in it."""
-    total, share = np.zeros(bits.shape[1:]), np.ones(bits.shape[1:])
+    total, share = np.zeros(bits.shape[1:], np.float32), np.ones(bits.shape[1:], np.float32)
     seen = np.nonzero(bits.any(axis=0))
-    zeros, ones = bits[0][seen], bits[1][seen]
+    zeros, ones = (b[seen].astype(np.float64) for b in bits)
     own = _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1) - np.log(np.pi)
     total[seen] = own if below is None else np.logaddexp(own, below[seen]) - np.log(2)
     if below is not None:
@@ -104,66 +76,82 @@ def _weigh(bits: np.ndarray, below: np.ndarray | None) -> tuple[np.ndarray, np.n
     return total, share
 
 
-def log_probabilities(event: np.ndarray, count: np.ndarray, depth: int = DEPTH) -> np.ndarray:
-    """log10 of the probability of every byte in every context, as float16 of
-    shape (2 ** depth, 256), from the number of times that events occurred."""
-    table = np.empty((1 << depth, 256), np.float16)
-    order = np.argsort(event)
-    event, count = event[order], count[order].astype(np.float64)
-    top = min(5, depth)  # subtrees below this depth are worked on one at a time, to save memory
-    width = 1 << depth - top
-
-    def subtree(i: int) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        low, high = np.searchsorted(event, [i * width * 256, (i + 1) * width * 256])
-        counts = np.bincount(event[low:high] - i * width * 256, count[low:high], width * 256).reshape(width, 256)
-        return climb(_bit_counts(counts), None)
-
-    def climb(bits: np.ndarray, below: np.ndarray | None) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        levels = []
-        while True:
-            total, share = _weigh(bits, below)
-            levels.append((bits, total, share))
-            if bits.shape[1] == 1:
-                return levels[::-1]
-            bits, below = bits[:, ::2] + bits[:, 1::2], total[::2] + total[1::2]
-
-    def descend(levels: list, mixed: np.ndarray, left: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Adds each level's estimate of a one. A node without counts leaves
-        the rest of the weight to the last estimate above it."""
-        for bits, _, share in levels:
-            if len(mixed) < bits.shape[1]:
-                mixed, left, known = (np.repeat(x, 2, axis=0) for x in (mixed, left, known))
-            seen = bits.sum(axis=0)
-            known = np.where(seen > 0, (bits[1] + 0.5) / (seen + 1), known)
-            part = np.where(seen > 0, left * share, 0)
-            mixed, left = mixed + part * known, left - part
-        return mixed, left, known
-
-    roots = [subtree(i)[0] for i in range(1 << top)]
-    bits, below = np.concatenate([r[0] for r in roots], axis=1), np.concatenate([r[1] for r in roots])
-    upper = climb(bits[:, ::2] + bits[:, 1::2], below[::2] + below[1::2]) if top else []
-    start = np.zeros((1, 255)), np.ones((1, 255)), np.full((1, 255), 0.5)
-    states = descend(upper, *start)
-    for i in range(1 << top):
-        above = tuple(x[i // 2:i // 2 + 1] for x in states)
-        mixed, left, known = descend(subtree(i), *above)
-        one = mixed + left * known
-        logs = np.zeros((width, 1))
-        for b in range(8):
-            p = one[:, (1 << b) - 1:(2 << b) - 1]
-            logs = (logs[:, :, None] + np.log10(np.stack([1 - p, p], axis=2))).reshape(width, -1)
-        table[i * width:(i + 1) * width] = logs
-    return table
+@dataclass(frozen=True)
+class Tree:
+    """``keys[d]`` are the contexts of d bytes in order, ``rows[d]`` their rows
+    in ``logs``: log10 of the probability of each byte where no longer context
+    of the tree fits."""
+
+    keys: list[np.ndarray]
+    rows: list[np.ndarray]
+    logs: np.ndarray
+
+    def score(self, texts: bytes) -> np.ndarray:
+        """log10 of the probability of each byte of texts that ``END`` closes."""
+        before = contexts(texts)
+        row = np.zeros(len(before), np.int64)
+        left = np.arange(len(before))
+        for depth in range(DEPTH, 0, -1):
+            keys, wanted = self.keys[depth], before[left] & (1 << 8 * depth) - 1
+            if len(keys):
+                at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+                found = keys[at] == wanted
+                row[left[found]] = self.rows[depth][at[found]]
+                left = left[~found]
+        return self.logs[row, np.frombuffer(texts, np.uint8)]
+
+
+def grow(counts: pd.DataFrame) -> Tree:
+    """The weighted tree from the counts ``n`` of each ``byte`` after each
+    ``context`` of ``depth`` bytes. With a context come all its endings."""
+    nodes = pd.concat([pd.DataFrame({"depth": [0], "context": [0]}), counts[["depth", "context"]]]).drop_duplicates().sort_values(["depth", "context"])
+    depth, context = nodes["depth"].to_numpy(np.int64), nodes["context"].to_numpy(np.int64)
+    row = pd.Series(np.arange(len(nodes)), pd.MultiIndex.from_frame(nodes))
+    seen = np.zeros((len(nodes), 256), np.float32)
+    seen[row[pd.MultiIndex.from_frame(counts[["depth", "context"]])].to_numpy(), counts["byte"].to_numpy(np.int64)] = counts["n"]
+    above = np.maximum(depth - 1, 0)
+    parent = row[pd.MultiIndex.from_arrays([above, context & (1 << 8 * above) - 1])].to_numpy()
+
+    levels = [np.flatnonzero(depth == d) for d in range(DEPTH + 1)]
+    rest = seen.copy()  # what follows a context where no longer one of the tree fits
+    for level in levels[1:]:
+        np.subtract.at(rest, parent[level], seen[level])
+    below = _weigh(_bit_counts(rest), None)[0]
+    share = np.ones_like(below)
+    for level in levels[:0:-1]:
+        total, share[level] = _weigh(_bit_counts(seen[level]), below[level])
+        np.add.at(below, parent[level], total)
+    share[0] = _weigh(_bit_counts(seen[:1]), below[:1])[1]
+
+    # From the root down: each context's estimates with their shares; what is left of the weight goes further down.
+    mixed, known = np.zeros_like(below), np.full_like(below, 0.5)
+    left = below
+    for d, level in enumerate(levels):
+        up = parent[level]
+        zeros, ones = _bit_counts(seen[level])
+        any_ = zeros + ones > 0
+        known[level] = np.where(any_, (ones + 0.5) / (zeros + ones + 1), known[up])
+        weight = left[up] if d else np.ones_like(zeros)
+        part = np.where(any_, weight * share[level], 0)
+        mixed[level] = (mixed[up] if d else 0) + part * known[level]
+        left[level] = weight - part
+    zeros, ones = _bit_counts(rest)
+    one = mixed + left * np.where(zeros + ones > 0, (ones + 0.5) / (zeros + ones + 1), known)
+    logs = np.zeros((len(nodes), 1), np.float32)
+    for b in range(8):
+        p = one[:, (1 << b) - 1:(2 << b) - 1]
+        logs = (logs[:, :, None] + np.log10(np.stack([1 - p, p], axis=2))).reshape(len(nodes), -1)
+    return Tree([context[level] for level in levels], levels, logs.astype(np.float16))
 
 
 @dataclass(frozen=True)
 class Model:
-    """``bytes`` is the table of the context tree. ``common`` are hashes of
+    """``tree`` predicts bytes. ``common`` are hashes of
     the most frequent words with the counts ``common_counts``; ``rare`` is a
     DataFrame (``word``, ``n``) of all others. ``words`` and ``vocabulary``
     are the numbers of tokens and of different tokens in the training texts."""
 
-    bytes: np.ndarray
+    tree: Tree
     common: np.ndarray
     common_counts: np.ndarray
     rare: DataFrame
@@ -186,37 +174,45 @@ def _joined(words: list[list[bytes]]) -> bytes:
     return b"".join(b" ".join(text) + b"\xff" for text in words)
 
 
-def train(texts: DataFrame, text: str = "text", most_common: int = 1 << 20) -> Model:
+def _is_frequent(rows: DataFrame, n: str, most: int) -> Column:
+    """Whether ``n`` reaches a bound that at most ``most`` rows reach: the
+    least such quarter power of two."""
+    sizes = dict(rows.groupBy(F.floor(4 * F.log2(n)).alias("log")).count().collect())
+    least = min(p for p in range(4 * 64) if sum(size for log, size in sizes.items() if log >= p) <= most)
+    return F.floor(4 * F.log2(n)) >= least
+
+
+def train(texts: DataFrame, text: str = "text", most_contexts: int = 1 << 15, most_common: int = 1 << 20) -> Model:
     """Learns from all of ``texts``. Null and empty texts count as ends.
 
-    Tasks add up their own counts before they are shuffled. The driver gets the
-    tree's counts, at most 2 ** 25 and far fewer in practice, and up to
-    ``most_common`` words; the other words stay a table.
+    The driver gets the counts of up to ``most_contexts`` contexts and of up to
+    ``most_common`` words, the most frequent; the other words stay a table.
     """
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(1 << DEPTH + 8, np.int32)
         for batch in batches:
             for part in slices(batch, text):
                 words = _read(part.column(text))
-                found, n = np.unique(events(_joined(words)), return_counts=True)
-                seen[found] += n
-                found, n = np.unique(_hashes(words), return_counts=True)
-                yield pa.RecordBatch.from_pydict({"is_word": pa.repeat(True, len(found)), "key": found, "n": n.astype(np.int64)})
-        found = np.flatnonzero(seen)
-        for at in np.array_split(found, 1 + len(found) // 100_000):
-            yield pa.RecordBatch.from_pydict({"is_word": pa.repeat(False, len(at)), "key": at.astype(np.int64), "n": seen[at].astype(np.int64)})
+                joined = _joined(words)
+                for is_word, keys in ((True, _hashes(words)), (False, contexts(joined) << 8 | np.frombuffer(joined, np.uint8))):
+                    found, n = np.unique(keys, return_counts=True)
+                    yield pa.RecordBatch.from_pydict({"is_word": pa.repeat(is_word, len(found)), "key": found, "n": n.astype(np.int64)})
 
     counts = texts.select(text).mapInArrow(count, "is_word boolean, key long, n long")
     counts = saved(counts.groupBy("is_word", "key").agg(F.sum("n").alias("n")), "corpus-counts")
-    tree = counts.filter("not is_word").select("key", "n").toPandas()
+
+    def ending(depth: int) -> Column:
+        context = F.shiftright("key", 8).bitwiseAND(F.lit((1 << 8 * depth) - 1))
+        return F.struct(F.lit(depth).alias("depth"), context.alias("context"))
+
+    events = counts.filter("not is_word").select(F.col("key").bitwiseAND(F.lit(255)).alias("byte"), "n", F.explode(F.array(*map(ending, range(DEPTH + 1)))).alias("c"))
+    events = events.groupBy("c.depth", "c.context", "byte").agg(F.sum("n").alias("n"))
+    nodes = saved(events.groupBy("depth", "context").agg(F.sum("n").alias("total"), F.collect_list(F.struct("byte", "n")).alias("bytes")), "contexts")
+    tree = grow(nodes.filter(_is_frequent(nodes, "total", most_contexts)).select("depth", "context", F.inline("bytes")).toPandas())
     words = counts.filter("is_word").select(F.col("key").alias("word"), "n")
     total, vocabulary = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    # Words are common from a power of two on, the least that keeps them within the bound.
-    sizes = {r[0]: r[1] for r in words.groupBy(F.floor(F.log2("n")).alias("log")).count().collect()}
-    least = min((p for p in range(65) if sum(n for log, n in sizes.items() if log >= p) <= most_common))
-    common = words.filter(F.col("n") >= float(2 ** least)).toPandas().sort_values("word")
-    return Model(log_probabilities(tree["key"].to_numpy(np.int64), tree["n"].to_numpy()), common["word"].to_numpy(np.int64),
-                 common["n"].to_numpy(np.int64), words.filter(F.col("n") < float(2 ** least)), total, vocabulary)
+    is_common = _is_frequent(words, "n", most_common)
+    common = words.filter(is_common).toPandas().sort_values("word")
+    return Model(tree, common["word"].to_numpy(np.int64), common["n"].to_numpy(np.int64), words.filter(~is_common), total, vocabulary)
 
 
 def score(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
@@ -228,19 +224,18 @@ def score(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
     All rows stay. A null text scores like an empty one, which is only an end.
     """
     spark = docs.sparkSession
-    shared = spark.sparkContext.broadcast((model.bytes, model.common, model.common_counts))
+    shared = spark.sparkContext.broadcast((model.tree, model.common, model.common_counts))
     fields = [f for f in docs.schema.fields if f.name != text]
     plain = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, common, counts = shared.value
-        table = table.ravel()
+        tree, common, counts = shared.value
         row = TaskContext.get().partitionId() << 40
         for batch in batches:
             for part in slices(batch, text):
                 words = _read(part.column(text))
                 joined = _joined(words)
-                logs = np.r_[0, np.cumsum(table[events(joined)], dtype=np.float64)]
+                logs = np.r_[0, np.cumsum(tree.score(joined), dtype=np.float64)]
                 ends = np.r_[0, np.flatnonzero(np.frombuffer(joined, np.uint8) == END) + 1]
                 tokens = _hashes(words)
                 at = np.minimum(np.searchsorted(common, tokens), max(0, len(common) - 1))
