@@ -56,11 +56,10 @@ def _log_gamma(x: np.ndarray) -> np.ndarray:
     return series - np.log(product)
 
 
-def _bit_counts(counts: np.ndarray) -> np.ndarray:
-    """From counts of (contexts, bytes): zeros and ones after each of the 255
-    prefixes of a byte, as (2, contexts, 255)."""
-    levels = [counts.reshape(len(counts), 1 << b, 2, -1).sum(axis=3) for b in range(8)]
-    return np.moveaxis(np.concatenate(levels, axis=1), 2, 0)
+def _bit_counts(counts: np.ndarray, bit: int) -> np.ndarray:
+    """From counts of bytes that agree before ``bit``: how often a zero and how
+    often a one comes there, by the bits before it."""
+    return np.moveaxis(counts.reshape(len(counts), -1, 2, 128 >> bit).sum(axis=3), 2, 0)
 
 
 def _weigh(bits: np.ndarray, below: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
@@ -101,6 +100,29 @@ class Tree:
         return self.logs[row, np.frombuffer(texts, np.uint8)]
 
 
+def _predict(levels: list[np.ndarray], parent: np.ndarray, seen: np.ndarray, rest: np.ndarray, bit: int) -> np.ndarray:
+    """The probability of a one at ``bit`` for every node and beginning."""
+    below = _weigh(_bit_counts(rest, bit), None)[0]
+    share = np.ones_like(below)
+    for level in levels[:0:-1]:
+        total, share[level] = _weigh(_bit_counts(seen[level], bit), below[level])
+        np.add.at(below, parent[level], total)
+    share[:1] = _weigh(_bit_counts(seen[:1], bit), below[:1])[1]
+
+    # From the root down: estimates by their shares; the weight that is left goes further down.
+    mixed, known, left = np.zeros_like(below), np.full_like(below, 0.5), np.ones_like(below)
+    for level in levels:
+        up = parent[level]  # the root's is itself
+        zeros, ones = _bit_counts(seen[level], bit)
+        used = zeros + ones > 0
+        known[level] = np.where(used, (ones + 0.5) / (zeros + ones + 1), known[up])
+        part = np.where(used, left[up] * share[level], 0)
+        mixed[level] = mixed[up] + part * known[level]
+        left[level] = left[up] - part
+    zeros, ones = _bit_counts(rest, bit)
+    return mixed + left * np.where(zeros + ones > 0, (ones + 0.5) / (zeros + ones + 1), known)
+
+
 def grow(counts: pd.DataFrame) -> Tree:
     """The weighted tree from the counts ``n`` of each ``byte`` after each
     ``context`` of ``depth`` bytes. With a context come all its endings."""
@@ -116,31 +138,11 @@ def grow(counts: pd.DataFrame) -> Tree:
     rest = seen.copy()  # what follows a context where no longer one of the tree fits
     for level in levels[1:]:
         np.subtract.at(rest, parent[level], seen[level])
-    below = _weigh(_bit_counts(rest), None)[0]
-    share = np.ones_like(below)
-    for level in levels[:0:-1]:
-        total, share[level] = _weigh(_bit_counts(seen[level]), below[level])
-        np.add.at(below, parent[level], total)
-    share[0] = _weigh(_bit_counts(seen[:1]), below[:1])[1]
-
-    # From the root down: each context's estimates with their shares; what is left of the weight goes further down.
-    mixed, known = np.zeros_like(below), np.full_like(below, 0.5)
-    left = below
-    for d, level in enumerate(levels):
-        up = parent[level]
-        zeros, ones = _bit_counts(seen[level])
-        any_ = zeros + ones > 0
-        known[level] = np.where(any_, (ones + 0.5) / (zeros + ones + 1), known[up])
-        weight = left[up] if d else np.ones_like(zeros)
-        part = np.where(any_, weight * share[level], 0)
-        mixed[level] = (mixed[up] if d else 0) + part * known[level]
-        left[level] = weight - part
-    zeros, ones = _bit_counts(rest)
-    one = mixed + left * np.where(zeros + ones > 0, (ones + 0.5) / (zeros + ones + 1), known)
-    logs = np.zeros((len(nodes), 1), np.float32)
-    for b in range(8):
-        p = one[:, (1 << b) - 1:(2 << b) - 1]
-        logs = (logs[:, :, None] + np.log10(np.stack([1 - p, p], axis=2))).reshape(len(nodes), -1)
+    logs = np.zeros((len(nodes), 256), np.float32)
+    for bit in range(8):  # each bit after each beginning of a byte has a tree of its own; 32 at a time bound the memory
+        for part in np.array_split(np.arange(256), max(1, (1 << bit) // 32)):
+            one = _predict(levels, parent, seen[:, part], rest[:, part], bit)
+            logs[:, part] += np.repeat(np.log10(np.stack([1 - one, one], axis=2)).reshape(len(nodes), -1), 128 >> bit, axis=1)
     return Tree([context[level] for level in levels], levels, logs.astype(np.float16))
 
 
