@@ -209,11 +209,11 @@ def train(texts: DataFrame, text: str = "text", most_contexts: int = 1 << 15, mo
     events = counts.filter("not is_word").select(F.col("key").bitwiseAND(F.lit(255)).alias("byte"), "n", F.explode(F.array(*map(ending, range(DEPTH + 1)))).alias("c"))
     events = events.groupBy("c.depth", "c.context", "byte").agg(F.sum("n").alias("n"))
     nodes = saved(events.groupBy("depth", "context").agg(F.sum("n").alias("total"), F.collect_list(F.struct("byte", "n")).alias("bytes")), "contexts")
-    tree = grow(nodes.filter(_is_frequent(nodes, "total", most_contexts)).select("depth", "context", F.inline("bytes")).toPandas())
+    tree = grow(nodes.filter(_is_frequent(nodes, "total", most_contexts)).select("depth", "context", F.inline("bytes")).toArrow().to_pandas())
     words = counts.filter("is_word").select(F.col("key").alias("word"), "n")
     total, vocabulary = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     is_common = _is_frequent(words, "n", most_common)
-    common = words.filter(is_common).toPandas().sort_values("word")
+    common = words.filter(is_common).toArrow().to_pandas().sort_values("word")
     return Model(tree, common["word"].to_numpy(np.int64), common["n"].to_numpy(np.int64), words.filter(~is_common), total, vocabulary)
 
 
