@@ -8,7 +8,6 @@ from pelagos.functions.columns import (
     month_key,
     month_spine,
     safe_round,
-    year_spine,
 )
 
 __all__ = [
@@ -19,5 +18,4 @@ __all__ = [
     "month_key",
     "month_spine",
     "safe_round",
-    "year_spine",
 ]

@@ -39,7 +39,7 @@ def lenient_int(text: Column | str) -> Column:
     """Parse free text as an integer the lenient way: trimmed, read as a
     decimal number and rounded half away from zero ('2015.0' -> 2015,
     '07' -> 7, '6.7' -> 7). Anything that is not a number gives null."""
-    t = F.trim(_col(text))
+    t = F.regexp_replace(_col(text), r"^\s+|\s+$", "")
     d = t.try_cast("double")
     return F.when(t.rlike(DECIMAL_TEXT) & ~F.isnan(d), F.round(d, 0)).try_cast("int")
 
@@ -68,13 +68,6 @@ def month_spine(start_ym: str, end_ym: str) -> Column:
     return F.when(d0 <= d1, months).otherwise(F.array().cast("array<string>"))
 
 
-def year_spine(start_year: int, end_year: int) -> Column:
-    """Array of years ``start_year`` .. ``end_year``; empty if reversed."""
-    if start_year > end_year:
-        return F.array().cast("array<int>")
-    return F.sequence(F.lit(start_year), F.lit(end_year))
-
-
 def bbox_centre(ring: Column | str, digits: int = 4) -> tuple[Column, Column]:
     """Centre of the bounding box of a ring of [lng, lat] points, rounded to
     ``digits`` decimals. This is the box centre, not the area centroid."""

@@ -192,14 +192,10 @@ def _cell_hash(gx: str = "gx", gy: str = "gy") -> F.Column:
     return F.col(gx).cast("long") * F.lit(1 << 32) + F.col(gy).cast("long")
 
 
-def approx_cell_universe(footprint: DataFrame, lg_config_k: int = 14) -> DataFrame:
-    """Estimated distinct cells over all footprints from one HLL sketch pass
-    (deterministic; about 1% relative error at the default size)."""
-    return footprint.agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg(_cell_hash(), lg_config_k))
-        .cast("double")
-        .alias("n_cells")
-    )
+def approx_cell_universe(footprint: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """Estimated distinct cells over all footprints, within about ``rsd``. The
+    estimate depends on the cells alone, not on their order or partitions."""
+    return footprint.agg(F.approx_count_distinct(_cell_hash(), rsd).cast("double").alias("n_cells"))
 
 
 def approx_species_cell_counts(

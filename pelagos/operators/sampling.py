@@ -330,12 +330,12 @@ FROM published p"""
 
 GROUP_MONTHLY_SST_SQL = f"""WITH {SAMPLING_CTES},
 grp AS (
-  SELECT p.display_group, f.ym, sum(l.n * f.sst) AS num, sum(l.n) AS weight, count(*) AS n_cells
+  SELECT p.display_group, f.ym, sum(l.n * f.sst) AS num, sum(l.n) AS weight
   FROM located l JOIN published p USING (aphia_id)
   JOIN field f ON f.lat = l.field_lat AND f.lon = l.field_lon
   WHERE f.sst IS NOT NULL GROUP BY ALL
 )
-SELECT g.display_group, m.ym, c.num / c.weight AS sst, coalesce(c.n_cells, 0) AS n_cells,
+SELECT g.display_group, m.ym, c.num / c.weight AS sst,
   CAST(coalesce(c.weight, 0) AS BIGINT) AS weight
 FROM (SELECT DISTINCT display_group FROM published) g CROSS JOIN months m
 LEFT JOIN grp c ON c.display_group = g.display_group AND c.ym = m.ym"""

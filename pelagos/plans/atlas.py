@@ -129,7 +129,8 @@ class Atlas:
         groups = self.published.select("aphia_id", "display_group")
         located = self.located.join(groups, "aphia_id")
         keys = self.published.select("display_group").distinct()
-        return sampling.weighted_monthly_sst(located, self.field, keys, by=("display_group",))
+        series = sampling.weighted_monthly_sst(located, self.field, keys, by=("display_group",))
+        return series.select("display_group", "ym", "sst", "weight")
 
     def density_with_field(self) -> DataFrame:
         """Density cells in visit order with their dictionary id and the
@@ -137,9 +138,3 @@ class Atlas:
         from pelagos.operators.documents import density_cells
 
         return density_cells(self.density, self.cell_mean, self.field)
-
-    def series_for(self, keys: DataFrame) -> DataFrame:
-        return sampling.weighted_monthly_sst(self.located, self.field, keys)
-
-    def month_list(self) -> DataFrame:
-        return self.field.agg(F.sort_array(F.collect_set("ym")).alias("months"))

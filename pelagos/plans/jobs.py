@@ -27,7 +27,7 @@ from pelagos.operators import catalog, curation, documents, field, occurrences,
 from pelagos.params import AtlasParams
 from pelagos.plans.atlas import quota_bound
 from pelagos.sinks.files import publish_files
-from pelagos.sinks.tables import has_table, read_versioned, write_table
+from pelagos.sinks.tables import has_table, new_version, point_to, read_versioned, write_table
 from pelagos.sources import read_table
 
 log = logging.getLogger("pelagos")
@@ -97,11 +97,15 @@ def write_frame_checkpoints_job(monthly: DataFrame, species: DataFrame, root: st
 def build_field_job(spark: SparkSession, tables_dir: str, out_dir: str, params: AtlasParams = AtlasParams()) -> DataFrame:
     """Daily grid tiles -> monthly field partitioned by month, and its axes."""
     grids = read_table(spark, tables_dir, "sst_grids")
-    write_table(field.monthly_field(grids, params), f"{out_dir}/field", partition_by=("ym",))
-    stored = read_versioned(spark, f"{out_dir}/field").select("ym", "lat", "lon", "sst")
-    first = stored.agg(F.min("ym").alias("ym")).first()["ym"]
-    if first is None:
+    version = new_version(f"{out_dir}/field")
+    monthly = field.monthly_field(grids, params)
+    monthly.write.partitionBy("ym").parquet(version)
+    written = spark.read.schema(monthly.schema).parquet(version)
+    first = written.agg(F.min("ym").alias("ym")).first()["ym"]
+    if first is None:  # the field of an earlier run stays current
         raise RuntimeError("no month of the timeline has SST data")
+    point_to(f"{out_dir}/field", version)
+    stored = read_versioned(spark, f"{out_dir}/field").select("ym", "lat", "lon", "sst")
     write_table(field.field_axes(stored), f"{out_dir}/field_axes")
     ocean = stored.where((F.col("ym") == first) & F.col("sst").isNotNull()).count()
     log.info("field months from %s; ocean cells in the first month: %d", first, ocean)

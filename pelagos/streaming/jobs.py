@@ -22,7 +22,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -224,55 +224,71 @@ def stream_species_monthly_sst(spark: SparkSession, occurrence_source: str, grid
 
 # -- incremental batch merge ----------------------------------------------------
 
-def _merge_position(occurrences: DataFrame) -> DataFrame:
-    """Rows with their merge position (ingested_at, record_id, repeat):
-    copies of a record are told apart by their repeat number."""
-    rep = Window.partitionBy("record_id", "ingested_at").orderBy("ingested_at")
-    return occurrences.withColumn("_rep", F.row_number().over(rep)).withColumn(
-        "_pos", F.struct("ingested_at", "record_id", "_rep")
-    )
-
-
 def _current_version(store: str) -> str | None:
     from pelagos.sinks.files import read_current
 
     return read_current(f"{store}/versions") if has_table(f"{store}/versions") else None
 
 
+MERGED_SCHEMA = "ingested_at timestamp, record_id long, n long, day date"
+
+
 def merge_new_occurrences(spark: SparkSession, occurrences: DataFrame, species: DataFrame, store: str,
                           until=None, params: AtlasParams = AtlasParams(), publish: bool = True) -> str | None:
-    """One run: count the rows past the stored merge position (up to
-    ``until``, an ingestion time, if given), add them to the stored cube and
-    write the new cube and the new position into one version folder; the
-    version becomes current only when ``publish`` flips the pointer, so a run
-    stopped before that leaves the previous cube and position in force.
-    Returns the version written, or None if there was nothing new."""
+    """One run: count the rows that no run has counted yet (up to ``until``, an
+    ingestion time, if given) and add them to the stored cube.
+
+    A ledger holds how many copies of each record every run has merged. Days of
+    ingestion whose row count exceeds the ledger's have grown, and only their
+    rows are compared with it. So rows count once each, also those that arrive
+    late or repeat a merged record.
+
+    The cube, its footprint, annual and monthly tables and the ledger are one
+    version, which becomes current only when ``publish`` flips the pointer: a
+    run stopped before that changes nothing. Returns the version written, or
+    None if there was nothing new."""
     from pelagos.sinks.tables import new_version
 
-    positioned = _merge_position(occurrences)
     current = _current_version(store)
-    if current is not None:
-        # The merge position is a single row by construction.
-        mark = F.broadcast(spark.read.parquet(f"{current}/mark"))
-        positioned = positioned.join(mark, F.col("_pos") > F.col("pos"), "left_semi")
-    if until is not None:
-        positioned = positioned.where(F.col("ingested_at") <= F.lit(until))
-    top = positioned.agg(F.max("_pos").alias("pos"))
-    if top.first()["pos"] is None:
+    ledgers = [r["path"] for r in spark.read.parquet(f"{current}/ledgers").collect()] if current else []
+    merged = spark.createDataFrame([], MERGED_SCHEMA)
+    for path in ledgers:
+        merged = merged.unionByName(spark.read.schema(MERGED_SCHEMA).parquet(path))
+    rows = occurrences if until is None else occurrences.where(F.col("ingested_at") <= F.lit(until))
+    rows = rows.withColumn("day", F.to_date("ingested_at"))
+    before = merged.groupBy("day").agg(F.sum("n").alias("n"))
+    grown = rows.groupBy("day").count().join(before, "day", "left").where(F.col("count") > F.coalesce("n", F.lit(0)))
+    days = sorted(r["day"] for r in grown.select("day").collect())
+    if not days:
         return None
-    counts = occ.occurrence_cube(occ.valid_occurrences(positioned, params.cells_per_degree), species)
+
+    # Literal bounds on the column itself reach the scan.
+    rows = rows.where((F.col("ingested_at") >= F.lit(days[0]).cast("timestamp")) & (F.col("ingested_at") < F.date_add(F.lit(days[-1]), 1).cast("timestamp")))
+    key = ["day", "ingested_at", "record_id"]
+    found = rows.where(F.col("day").isin(days)).groupBy(*key).agg(
+        F.count(F.lit(1)).alias("copies"), F.first(F.struct(*occurrences.columns)).alias("row"))
+    known = merged.where(F.col("day").isin(days)).groupBy(*key).agg(F.sum("n").alias("known"))
+    new = found.join(known, key, "left").withColumn("n", F.col("copies") - F.coalesce("known", F.lit(0))).where("n > 0")
+
+    version = new_version(f"{store}/versions")
+    new.select("ingested_at", "record_id", "n", "day").write.partitionBy("day").parquet(f"{version}/merged")
+    spark.createDataFrame([(p,) for p in [*ledgers, f"{version}/merged"]], "path string").coalesce(1).write.parquet(f"{version}/ledgers")
+    again = new.select("row", F.explode(F.sequence(F.lit(1), F.col("n").cast("int")))).select("row.*")
+    counts = occ.occurrence_cube(occ.valid_occurrences(again, params.cells_per_degree), species)
     if current is not None:
         counts = spark.read.parquet(f"{current}/cube").unionByName(counts)
-    version = new_version(f"{store}/versions")
     counts.groupBy(*occ.CUBE_KEYS).agg(F.sum("n").alias("n")).write.parquet(f"{version}/cube")
-    top.write.parquet(f"{version}/mark")
+    cube = spark.read.parquet(f"{version}/cube")
+    occ.footprints(cube, params.cells_per_degree).write.parquet(f"{version}/footprint")
+    occ.annual_counts(cube, params.start_year).write.parquet(f"{version}/annual")
+    occ.monthly_cells(cube, params.start_year, params.cells_per_degree).write.parquet(f"{version}/monthly")
     if publish:
         commit_merge(store, version)
     return version
 
 
 def commit_merge(store: str, version: str) -> None:
-    """Make ``version`` (its cube and its merge position together) current."""
+    """Make ``version`` (its cube, the tables derived from it and its ledger) current."""
     from pelagos.sinks.tables import point_to
 
     point_to(f"{store}/versions", version)

@@ -57,3 +57,20 @@ def test_cell_mean_weights_months_equally(spark):
     )
     got = {r.lon: r.sst for r in fld.cell_mean_field(f).collect()}
     assert got == {0.0: 15.0, 1.0: None}
+
+
+def test_a_run_without_data_leaves_the_stored_field(spark, tmp_path):
+    import pytest
+
+    from pelagos.plans import jobs
+    from pelagos.sinks.tables import read_versioned
+
+    def landed(name, rows):
+        grids(spark, rows).write.parquet(str(tmp_path / name / "sst_grids.parquet"))
+        return str(tmp_path / name)
+
+    out = f"file://{tmp_path}/out"
+    jobs.build_field_job(spark, landed("good", [(dt.date(2015, 1, 1), [0.0], [0.0], [[4.0]])]), out)
+    with pytest.raises(RuntimeError, match="no month"):
+        jobs.build_field_job(spark, landed("empty", []), out)
+    assert [r.sst for r in read_versioned(spark, f"{out}/field").collect()] == [4.0]

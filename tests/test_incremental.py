@@ -5,6 +5,7 @@ import shutil
 import tempfile
 
 from oracle import compare
+from pyspark.sql import functions as F
 
 from pelagos.operators import occurrences as occ
 from pelagos.plans.atlas import Atlas
@@ -34,6 +35,26 @@ def test_merge_runs_with_a_stop_equal_a_rebuild(spark, data_root):
     assert compare(inc.stored_cube(spark, store), tables, occ.OCCURRENCE_CUBE_SQL) == []
 
 
+def test_merge_counts_late_and_repeated_rows_once(spark):
+    import datetime as dt
+
+    from builders import occurrences
+
+    species = spark.createDataFrame([(7,)], "aphia_id long")
+    base = occurrences(spark, [(7, 0.1 * i, 0.0, "2016", "5") for i in range(4)])
+    day = dt.datetime(2020, 3, 5, 12)
+    landed = {i: base.limit(1).withColumn("record_id", F.lit(i).cast("long")).withColumn("ingested_at", F.lit(t))
+              for i, t in ((5, day), (2, day), (9, day - dt.timedelta(days=40)))}
+    store = f"{fresh_dir(spark, 'merge-test')}/store"
+    table = landed[5]
+    # Then come an exact re-delivery, a smaller id of the same time, and an older row.
+    for extra in (None, landed[5], landed[2], landed[9]):
+        table = table if extra is None else table.unionByName(extra)
+        assert inc.merge_new_occurrences(spark, table, species, store) is not None
+        assert _cube_rows(inc.stored_cube(spark, store)) == _cube_rows(occ.occurrence_cube(occ.valid_occurrences(table), species))
+        assert inc.merge_new_occurrences(spark, table, species, store) is None
+
+
 def test_cube_stream_resumes_after_new_files_land(spark, data_root):
     tables = os.path.join(data_root, "sf0.001")
     a = Atlas(spark, tables)

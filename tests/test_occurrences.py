@@ -46,32 +46,22 @@ def test_repeated_rows_count_each_time(spark):
     assert [(r.gx, r.gy, r.n) for r in cube] == [(0, 0, 3)]
 
 
-def test_nesting_keeps_integer_counts(spark):
-    foot = spark.createDataFrame(
-        [(100, -60, 535, -6.0, 53.5, 40), (100, -61, 535, -6.1, 53.5, 10), (200, 123, -400, 12.3, -40.0, 7)],
-        "aphia_id long, gx int, gy int, lng double, lat double, n long",
-    )
+def test_nested_cells_are_ordered_and_count_in_integers(spark):
+    cells = [(5, 12, -3, 1.2, -0.3, 2), (5, 12, -7, 1.2, -0.7, 1), (5, -1799, 0, -179.9, 0.0, 6), (9, 3, 3, 0.3, 0.3, 1)]
+    foot = spark.createDataFrame(cells, "aphia_id long, gx int, gy int, lng double, lat double, n long")
     nested = {r.aphia_id: [tuple(c) for c in r.cells] for r in occ.nested_footprints(foot).collect()}
-    assert nested == {100: [(-6.1, 53.5, 10), (-6.0, 53.5, 40)], 200: [(12.3, -40.0, 7)]}
-    assert all(isinstance(c[2], int) for cells in nested.values() for c in cells)
-
-    yr = spark.createDataFrame([(100, 2015, 30), (100, 2016, 20), (200, 2015, 7)], "aphia_id long, year int, n long")
-    years = {r.aphia_id: r.year_counts for r in occ.nested_year_counts(yr).collect()}
-    assert years == {100: {"2015": 30, "2016": 20}, 200: {"2015": 7}}
-
-    mon = spark.createDataFrame(
-        [(100, "2015-01", -60, 535, -6.0, 53.5, 12), (100, "2016-07", -60, 535, -6.0, 53.5, 8),
-         (200, "2015-03", 123, -400, 12.3, -40.0, 7)],
-        "aphia_id long, ym string, gx int, gy int, lng double, lat double, n long",
-    )
-    frames = {
-        r.aphia_id: {k: [tuple(c) for c in v] for k, v in r.frames.items()}
-        for r in occ.nested_monthly_frames(mon).collect()
-    }
-    assert frames == {
-        100: {"2015-01": [(-6.0, 53.5, 12)], "2016-07": [(-6.0, 53.5, 8)]},
-        200: {"2015-03": [(12.3, -40.0, 7)]},
-    }
+    assert nested == {5: [(-179.9, 0.0, 6), (1.2, -0.7, 1), (1.2, -0.3, 2)], 9: [(0.3, 0.3, 1)]}
+    assert all(isinstance(c[2], int) for c in nested[5])
+
+
+def test_nested_years_and_months_are_keyed_by_text(spark):
+    years = spark.createDataFrame([(5, 2019, 4), (5, 2021, 5)], "aphia_id long, year int, n long")
+    assert occ.nested_year_counts(years).first().year_counts == {"2019": 4, "2021": 5}
+    months = spark.createDataFrame(
+        [(5, "2019-11", 12, -3, 1.2, -0.3, 3), (5, "2021-02", 12, -3, 1.2, -0.3, 1), (5, "2021-02", 12, -7, 1.2, -0.7, 4)],
+        "aphia_id long, ym string, gx int, gy int, lng double, lat double, n long")
+    frames = occ.nested_monthly_frames(months).first().frames
+    assert {k: sorted(tuple(c) for c in v) for k, v in frames.items()} == {"2019-11": [(1.2, -0.3, 3)], "2021-02": [(1.2, -0.7, 4), (1.2, -0.3, 1)]}
 
 
 def test_approx_counts_are_exact_when_small(spark):

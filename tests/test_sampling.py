@@ -2,13 +2,12 @@ import pytest
 
 from pelagos.operators import sampling
 
-FIELD = [
-    # Tiny field: lat 0..2, lon 10..11, months 2015-01 and 2015-07.
-    (ym, float(lat), float(lon), float(base + 2 * lat + (lon - 10)))
-    for ym, base in (("2015-01", 5), ("2015-07", 15))
-    for lat in (0, 1, 2)
-    for lon in (10, 11)
-]
+# (latitude, longitude): temperature in March and in September.
+CELLS = {
+    (40.0, -20.0): (12.0, 20.0), (40.0, -10.0): (14.0, 20.0), (40.0, 0.0): (16.0, 22.0),
+    (50.0, -20.0): (6.0, 11.0), (50.0, -10.0): (8.0, 13.0), (50.0, 0.0): (None, None),
+}
+FIELD = [(ym, lat, lon, sst[i]) for i, ym in enumerate(("2016-03", "2016-09")) for (lat, lon), sst in CELLS.items()]
 
 
 def _field(spark, rows=FIELD):
@@ -27,10 +26,10 @@ def _species(spark, *ids):
     return spark.createDataFrame([(i,) for i in ids], "aphia_id long")
 
 
-def test_nearest_cell_reference_points(spark):
-    loc = sampling.footprint_field_cells(_foot(spark, [(1, 102, 4, 1), (1, 109, 16, 1)]), _field(spark))
+def test_nearest_cell_looks_at_each_axis_alone(spark):
+    loc = sampling.footprint_field_cells(_foot(spark, [(1, -162, 460, 1), (1, -49, 449, 1)]), _field(spark))
     got = {(r.gx, r.gy): (r.field_lat, r.field_lon) for r in loc.collect()}
-    assert got == {(102, 4): (0.0, 10.0), (109, 16): (2.0, 11.0)}
+    assert got == {(-162, 460): (50.0, -20.0), (-49, 449): (40.0, 0.0)}
 
 
 def test_nearest_ties_go_down_and_ends_clamp(spark):
@@ -49,21 +48,21 @@ def test_irregular_axis(spark):
 
 def test_one_cell_series_mean_and_amplitude(spark):
     f = _field(spark)
-    loc = sampling.footprint_field_cells(_foot(spark, [(1, 100, 0, 1)]), f)
+    loc = sampling.footprint_field_cells(_foot(spark, [(1, -100, 500, 1)]), f)
     series = {r.ym: r.sst for r in sampling.weighted_monthly_sst(loc, f, _species(spark, 1)).collect()}
-    assert series == {"2015-01": 5.0, "2015-07": 15.0}
+    assert series == {"2016-03": 8.0, "2016-09": 13.0}
     from pelagos.operators.field import cell_mean_field
 
     monthly = sampling.weighted_monthly_sst(loc, f, _species(spark, 1))
     niche = sampling.niche_table(loc, cell_mean_field(f), monthly, _species(spark, 1)).first()
-    assert (niche.mean, niche.amp) == (10.0, 10.0)
+    assert (niche.mean, niche.amp) == (10.5, 5.0)
 
 
 def test_count_weighting(spark):
     f = _field(spark)
-    loc = sampling.footprint_field_cells(_foot(spark, [(1, 100, 0, 3), (1, 100, 20, 1)]), f)
+    loc = sampling.footprint_field_cells(_foot(spark, [(1, -200, 400, 2), (1, -100, 500, 3)]), f)
     series = {r.ym: r.sst for r in sampling.weighted_monthly_sst(loc, f, _species(spark, 1)).collect()}
-    assert series["2015-01"] == 6.0
+    assert series == {"2016-03": pytest.approx(9.6), "2016-09": pytest.approx(15.8)}
 
 
 def test_land_cells_drop_out_of_the_weights(spark):
@@ -95,25 +94,15 @@ def _quantiles(spark, values, weights, levels):
 
 
 def test_weighted_quantile_midpoint_rule(spark):
-    assert _quantiles(spark, [1, 2, 3, 4, 5], [1] * 5, [0.5, 0.1, 0.9]) == {0.5: 3.0, 0.1: 1.0, 0.9: 5.0}
-    assert _quantiles(spark, [0, 10], [9, 1], [0.5])[0.5] == pytest.approx(1.0, abs=1e-12)
+    # Of weights 1, 2, 1 the middles lie at 1/8, 1/2 and 7/8 of the total.
+    got = _quantiles(spark, [10, 2, 4], [1, 1, 2], [0.0, 0.125, 0.3125, 0.5, 0.6875, 1.0])
+    assert got == {0.0: 2.0, 0.125: 2.0, 0.3125: 3.0, 0.5: 4.0, 0.6875: 7.0, 1.0: 10.0}
 
 
-def test_weighted_quantile_matches_numpy_model(spark):
-    import numpy as np
-
-    rng = np.random.default_rng(7)
-    for _ in range(3):
-        v = rng.integers(0, 5, 12).astype(float)
-        w = rng.integers(1, 9, 12)
-        order = np.lexsort((np.arange(12), v))
-        cw = (np.cumsum(w[order]) - 0.5 * w[order]) / w.sum()
-        levels = [0.05, 0.3, 0.5, 0.77, 0.95]
-        want = {q: float(np.interp(q, cw, v[order])) for q in levels}
-        got = _quantiles(spark, v.tolist(), w.tolist(), levels)
-        assert got == {q: got[q] for q in levels}
-        for q in levels:
-            assert abs(got[q] - want[q]) < 1e-12
+def test_weighted_quantile_with_ties_and_one_value(spark):
+    # Two equal values with weights 3 and 1 and one with 4: middles at 3/16, 7/16 and 3/4.
+    assert _quantiles(spark, [6, 6, 11], [3, 1, 4], [0.4375, 0.59375, 0.75]) == {0.4375: 6.0, 0.59375: 8.5, 0.75: 11.0}
+    assert _quantiles(spark, [7], [5], [0.1, 0.9]) == {0.1: 7.0, 0.9: 7.0}
 
 
 def test_grouped_positions_equal_per_cell_positions_with_ties(spark):
