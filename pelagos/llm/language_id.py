@@ -88,7 +88,7 @@ class Network:
 
     def word_sums(self, words: list[bytes]) -> np.ndarray:
         """The sum of each word's position log-probabilities."""
-        parts = [(i, w[at:at + LONGEST]) for i, w in enumerate(words) for at in range(0, len(w), LONGEST)]
+        parts = [(i, w[at:at + LONGEST]) for i, w in enumerate(words) for at in range(0, len(w), LONGEST)] if self.languages else []
         owner, size = np.array([i for i, _ in parts], np.int64), np.array([len(w) for _, w in parts], np.int64)
         sums = np.zeros((len(words), len(self.languages)), np.float32)
         for n in np.unique(size):
