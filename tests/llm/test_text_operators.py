@@ -135,14 +135,15 @@ def test_trie_join_finds_all_near_pairs():
     assert set(got) == want and len(got) == len(want)
 
 
-def test_language_model_beats_its_base_on_new_texts(spark):
+def test_language_model_learns_the_order_of_letters(spark):
     draw = np.random.default_rng(1)
     parts = ["ka", "ri", "mo"]
     made = [" ".join("".join(draw.choice(parts, 6)) for _ in range(60)) for _ in range(60)]
     model = context_tree.train(_docs(spark, made[:50]))
     assert (10.0 ** model.tree.logs.astype(float)).sum(axis=1) == pytest.approx(1, abs=0.01)
     rows = {r.doc_id: r for r in context_tree.score(_docs(spark, [*made[50:], None, "", *ODD]), model).collect()}
-    assert all(rows[i].base_score < rows[i].score < 0 for i in range(10))
+    # Letters alone need about log10(7) = 0.85 a byte; after each known syllable only three letters or an end can follow.
+    assert all(-0.4 < rows[i].score / len(made[50 + i]) < 0 for i in range(10))
     assert rows[10].score == rows[11].score and rows[10].n_tokens == rows[10].n_known == 1
     seen = Counter(w for t in [*made[:50], made[0]] for w in [*t.split(), "\n"])
     total, kinds = sum(seen.values()), len(seen)
