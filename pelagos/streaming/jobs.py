@@ -271,7 +271,7 @@ def merge_new_occurrences(spark: SparkSession, occurrences: DataFrame, species:
     new = found.join(known, key, "left").withColumn("n", F.col("copies") - F.coalesce("known", F.lit(0))).where("n > 0")
 
     version = new_version(f"{store}/versions")
-    new.select("ingested_at", "record_id", "n", "day").write.partitionBy("day").parquet(f"{version}/merged")
+    new.select("ingested_at", "record_id", "n", "day").write.parquet(f"{version}/merged")
     spark.createDataFrame([(p,) for p in [*ledgers, f"{version}/merged"]], "path string").coalesce(1).write.parquet(f"{version}/ledgers")
     again = new.select("row", F.explode(F.sequence(F.lit(1), F.col("n").cast("int")))).select("row.*")
     counts = occ.occurrence_cube(occ.valid_occurrences(again, params.cells_per_degree), species)
