@@ -265,9 +265,10 @@ def merge_new_occurrences(spark: SparkSession, occurrences: DataFrame, species:
     # Literal bounds on the column itself reach the scan.
     rows = rows.where((F.col("ingested_at") >= F.lit(days[0]).cast("timestamp")) & (F.col("ingested_at") < F.date_add(F.lit(days[-1]), 1).cast("timestamp")))
     key = ["day", "ingested_at", "record_id"]
-    found = rows.where(F.col("day").isin(days)).groupBy(*key).agg(
+    touched = F.broadcast(spark.createDataFrame([(d,) for d in days], "day date"))  # as many as there are days of ingestion at most
+    found = rows.join(touched, "day", "left_semi").groupBy(*key).agg(
         F.count(F.lit(1)).alias("copies"), F.first(F.struct(*occurrences.columns)).alias("row"))
-    known = merged.where(F.col("day").isin(days)).groupBy(*key).agg(F.sum("n").alias("known"))
+    known = merged.join(touched, "day", "left_semi").groupBy(*key).agg(F.sum("n").alias("known"))
     new = found.join(known, key, "left").withColumn("n", F.col("copies") - F.coalesce("known", F.lit(0))).where("n > 0")
 
     version = new_version(f"{store}/versions")
