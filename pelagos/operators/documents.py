@@ -206,6 +206,21 @@ def density_documents(cells: DataFrame, params: AtlasParams) -> DataFrame:
     return cells_doc.unionByName(density_doc)
 
 
+def density_rows(written: DataFrame) -> DataFrame:
+    """The rows of ``density_cells``, read from the two documents' text."""
+    entries = F.posexplode(F.from_json("document", "cells array<array<double>>")["cells"])
+    rows = written.where("name = 'density.json'").select(entries.alias("i", "e"))
+    dictionary = written.where("name = 'cells.json'").select(entries.alias("cell_id", "centre"))
+    return rows.select(
+        (F.col("i") + 1).alias("rn"),
+        F.col("e")[0].cast("int").alias("cell_id"),
+        F.col("e")[1].cast("long").alias("n"),
+        F.col("e")[2].alias("sst_mean"),
+    ).join(dictionary, "cell_id").select(
+        "rn", "cell_id", F.col("centre")[0].alias("lng"), F.col("centre")[1].alias("lat"), "n", "sst_mean"
+    )
+
+
 def catalog_document(
     catalog: DataFrame, months: DataFrame, cell_universe: DataFrame, params: AtlasParams, sources: str, generated: str
 ) -> DataFrame:

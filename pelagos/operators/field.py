@@ -7,6 +7,8 @@ monthly mean. The mean is a partial aggregate keyed by (month, lat, lon).
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -70,19 +72,21 @@ def _timeline_months(params: AtlasParams) -> int:
 
 
 def _in_timeline(params: AtlasParams) -> F.Column:
-    return _ym().between(params.start_month, params.end_month)
+    # Two date literals, which the scan can use to skip files.
+    after = dt.date(params.as_of.year + params.as_of.month // 12, params.as_of.month % 12 + 1, 1)
+    return (F.col("day") >= F.lit(dt.date(params.start_year, 1, 1))) & (F.col("day") < F.lit(after))
 
 
 def monthly_field(grids: DataFrame, params: AtlasParams = AtlasParams()) -> DataFrame:
     """The cleaned monthly field: per month and cell, the mean of the finite
     sampled daily values, null unless within the valid range, with longitudes
     wrapped to -180..180. Months without any file are absent."""
-    files = first_landings(grids.where(_in_timeline(params)))
+    files = grids.where(_in_timeline(params))
     # Sampled days are bounded by the calendar (at most 31 per timeline
-    # month), so the day list is broadcast and files are filtered before
-    # they are exploded.
+    # month), so the day list is broadcast and only files of those days are
+    # shuffled to find repeated landings.
     days = broadcast_bounded(sampled_days(files, params.day_stride).select("day", "ym"), 31 * _timeline_months(params))
-    cells = explode_cells(files.join(days, "day"), keep=("ym",))
+    cells = explode_cells(first_landings(files.join(days, "day")), keep=("ym",))
     mean = cells.groupBy("ym", "lat", "lon").agg(F.avg("sst").alias("mean"))
     lo, hi = params.sst_valid_min, params.sst_valid_max
     return mean.select(

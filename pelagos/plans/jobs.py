@@ -6,7 +6,7 @@ versioned tables and documents under one output folder::
 
     <out>/species, <out>/snapshot_meta, <out>/density     curation
     <out>/cube, <out>/footprint, <out>/annual, <out>/monthly,
-    <out>/species_enriched, <out>/checkpoints/            footprints
+    <out>/species (with cells), <out>/checkpoints/         footprints
     <out>/field (partitioned by ym), <out>/field_axes      field
     <out>/catalog/, <out>/footprints/, <out>/monthly_docs/,
     <out>/density_docs/                                    catalog
@@ -19,21 +19,26 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pelagos.operators import catalog, curation, documents, field, occurrences, sampling
 from pelagos.params import AtlasParams
 from pelagos.plans.atlas import quota_bound
-from pelagos.sinks.files import publish_files
+from pelagos.sinks.files import publish_files, read_documents
 from pelagos.sinks.tables import has_table, new_version, point_to, read_versioned, write_table
 from pelagos.sources import read_table
+from pelagos.sources.checkpoints import checkpoint_summaries
 
 log = logging.getLogger("pelagos")
 
 SNAPSHOT_SOURCE = "occurrence dump, 0.1 degree cells"
 
+# What the footprint job adds to the species snapshot that curation writes.
+ENRICHMENT = ("n_cells", "n_records", "year_counts", "has_cells", "footprint_source", "grid_precision")
+
 
 def _now() -> str:
     return dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
@@ -56,9 +61,10 @@ def curate_species_job(spark: SparkSession, tables_dir: str, out_dir: str, param
 
 def build_footprints_job(spark: SparkSession, tables_dir: str, out_dir: str, params: AtlasParams = AtlasParams()) -> DataFrame:
     """One pruned scan of the occurrences into the count cube, and the
-    footprint, annual and monthly tables, frame checkpoints and enriched
-    species snapshot derived from the stored cube."""
-    species = read_versioned(spark, f"{out_dir}/species")
+    footprint, annual and monthly tables and frame checkpoints derived from
+    the stored cube. The species snapshot gains cell and year counts in a new
+    version, which replaces those of an earlier run."""
+    species = read_versioned(spark, f"{out_dir}/species").drop(*ENRICHMENT)
     occ = read_table(spark, tables_dir, "occurrences")
     valid = occurrences.valid_occurrences(occ, params.cells_per_degree)
     bound = quota_bound(read_table(spark, tables_dir, "taxa"))
@@ -78,8 +84,8 @@ def build_footprints_job(spark: SparkSession, tables_dir: str, out_dir: str, par
         .withColumn("footprint_source", F.lit(SNAPSHOT_SOURCE))
         .withColumn("grid_precision", F.lit(params.grid_precision_label))
     )
-    write_table(enriched, f"{out_dir}/species_enriched")
-    totals = read_versioned(spark, f"{out_dir}/species_enriched").agg(
+    write_table(enriched, f"{out_dir}/species")
+    totals = read_versioned(spark, f"{out_dir}/species").agg(
         F.count_if(~F.col("has_cells")).alias("without"), F.sum("n_cells").alias("cells")
     ).first()
     log.info("species without cells: %s; footprint cells: %s", totals["without"], totals["cells"])
@@ -88,10 +94,14 @@ def build_footprints_job(spark: SparkSession, tables_dir: str, out_dir: str, par
 
 def write_frame_checkpoints_job(monthly: DataFrame, species: DataFrame, root: str, params: AtlasParams = AtlasParams()) -> DataFrame:
     """One checkpoint document per species with monthly cells, as a fresh
-    published version (earlier checkpoints drop out of the current set)."""
+    published version (earlier checkpoints drop out of the current set).
+    Returns a row for each checkpoint, read from the written documents."""
     docs = documents.checkpoint_documents(monthly, species, params)
-    publish_files(docs.select(F.format_string("%d.json", "aphia_id").alias("name"), F.col("document").alias("content")), root)
-    return docs.drop("document")
+    return checkpoint_summaries(species.sparkSession, _publish(docs, F.format_string("%d.json", "aphia_id"), root))
+
+
+def _publish(docs: DataFrame, name: Column, root: str) -> str:
+    return publish_files(docs.select(name.alias("name"), F.col("document").alias("content")), root)
 
 
 def build_field_job(spark: SparkSession, tables_dir: str, out_dir: str, params: AtlasParams = AtlasParams()) -> DataFrame:
@@ -113,24 +123,44 @@ def build_field_job(spark: SparkSession, tables_dir: str, out_dir: str, params:
 
 
 class CatalogInputs:
-    """The stored snapshot, footprint tables and field a catalog run reads."""
+    """The stored snapshot, footprint tables and field a catalog run reads.
+    Tables that several results share are stored on first use."""
 
     def __init__(self, spark: SparkSession, out_dir: str, params: AtlasParams):
         for name in ("species", "footprint", "annual", "monthly", "field", "density"):
             if not has_table(f"{out_dir}/{name}"):
                 raise FileNotFoundError(f"catalog input {name!r} is missing under {out_dir}")
-        self.params = params
-        self.species = read_versioned(spark, f"{out_dir}/species")
+        self.spark, self.out_dir, self.params = spark, out_dir, params
+        self.species = read_versioned(spark, f"{out_dir}/species").drop(*ENRICHMENT)
         self.footprint = read_versioned(spark, f"{out_dir}/footprint")
         self.annual = read_versioned(spark, f"{out_dir}/annual")
         self.monthly = read_versioned(spark, f"{out_dir}/monthly")
         self.field = read_versioned(spark, f"{out_dir}/field").select("ym", "lat", "lon", "sst")
         self.density = read_versioned(spark, f"{out_dir}/density")
-        self.cell_mean = field.cell_mean_field(self.field)
-        self.published = catalog.publishable_species(self.species, self.footprint)
-        self.located = sampling.footprint_field_cells(self.footprint, self.field, params.cells_per_degree)
-        self.monthly_sst = sampling.weighted_monthly_sst(self.located, self.field, self.published)
-        self.ids = catalog.species_ids(self.published)
+
+    def _stored(self, df: DataFrame, name: str) -> DataFrame:
+        write_table(df, f"{self.out_dir}/{name}")
+        return read_versioned(self.spark, f"{self.out_dir}/{name}")
+
+    @cached_property
+    def cell_mean(self) -> DataFrame:
+        return self._stored(field.cell_mean_field(self.field), "cell_mean")
+
+    @cached_property
+    def published(self) -> DataFrame:
+        return self._stored(catalog.publishable_species(self.species, self.footprint), "published")
+
+    @cached_property
+    def ids(self) -> DataFrame:
+        return catalog.species_ids(self.published)
+
+    @cached_property
+    def located(self) -> DataFrame:
+        return self._stored(sampling.footprint_field_cells(self.footprint, self.field, self.params.cells_per_degree), "located")
+
+    @cached_property
+    def monthly_sst(self) -> DataFrame:
+        return self._stored(sampling.weighted_monthly_sst(self.located, self.field, self.published), "monthly_sst")
 
     def catalog_rows(self) -> DataFrame:
         p = self.params
@@ -141,6 +171,45 @@ class CatalogInputs:
         return catalog.catalog_rows(self.published, self.ids, summary, niche, self.annual, slots, links, p)
 
 
+def publish_footprints(inputs: CatalogInputs, root: str) -> DataFrame:
+    """Write ``<id>.json`` with all footprint cells of each published species;
+    returns the written documents."""
+    cells = inputs.footprint.join(inputs.published, "aphia_id", "left_semi")
+    target = _publish(documents.footprint_documents(cells, inputs.ids), F.format_string("%d.json", "id"), root)
+    written = read_documents(inputs.spark, target).select(
+        F.get_json_object("document", "$.id").cast("int").alias("id"),
+        F.json_array_length(F.get_json_object("document", "$.cells")).cast("long").alias("n_cells"),
+        "document",
+    )
+    return written.join(inputs.ids, "id").select("id", "aphia_id", "n_cells", "document")
+
+
+def publish_monthly(inputs: CatalogInputs, root: str) -> DataFrame:
+    """Write ``<id>.json`` with the monthly frames of each published species
+    that has any, and ``index.json`` with their ids; returns the species'
+    written documents."""
+    docs = documents.monthly_documents(inputs.monthly, inputs.published, inputs.ids)
+    index = documents.monthly_index_document(inputs.ids.join(inputs.monthly, "aphia_id", "left_semi"))
+    named = docs.select(F.format_string("%d.json", "id").alias("name"), "document")
+    target = _publish(named.unionByName(index.select(F.lit("index.json").alias("name"), "document")), F.col("name"), root)
+    length = lambda path: F.json_array_length(F.get_json_object("document", path))
+    return read_documents(inputs.spark, target).where("name != 'index.json'").select(
+        F.get_json_object("document", "$.id").cast("int").alias("id"),
+        F.get_json_object("document", "$.aphia_id").cast("long").alias("aphia_id"),
+        length("$.months").alias("n_months"),
+        length("$.cells").alias("n_cells"),
+        "document",
+    )
+
+
+def publish_density(density: DataFrame, cell_mean: DataFrame, monthly_field: DataFrame, root: str, params: AtlasParams = AtlasParams()) -> DataFrame:
+    """Write the density backdrop's ``cells.json`` and ``density.json``;
+    returns the density rows that they hold."""
+    cells = documents.density_cells(density, cell_mean, monthly_field)
+    target = _publish(documents.density_documents(cells, params), F.col("name"), root)
+    return documents.density_rows(read_documents(density.sparkSession, target))
+
+
 def build_catalog_job(spark: SparkSession, out_dir: str, params: AtlasParams = AtlasParams()) -> DataFrame:
     """Species x field -> catalog table and documents; per-species documents
     are published as a fresh version, so none from an earlier run is live."""
@@ -150,18 +219,10 @@ def build_catalog_job(spark: SparkSession, out_dir: str, params: AtlasParams = A
     months = inputs.field.agg(F.sort_array(F.collect_set("ym")).alias("months"))
     universe = occurrences.cell_universe(inputs.footprint)
     doc = documents.catalog_document(rows, months, universe, params, SNAPSHOT_SOURCE, _now())
-    publish_files(doc.select(F.lit("species.json").alias("name"), F.col("document").alias("content")), f"{out_dir}/catalog")
-    fp_docs = documents.footprint_documents(inputs.footprint.join(inputs.published, "aphia_id", "left_semi"), inputs.ids)
-    publish_files(fp_docs.select(F.format_string("%d.json", "id").alias("name"), F.col("document").alias("content")), f"{out_dir}/footprints")
-    m_docs = documents.monthly_documents(inputs.monthly, inputs.published, inputs.ids)
-    index = documents.monthly_index_document(m_docs).select(F.lit("index.json").alias("name"), "document")
-    publish_files(
-        m_docs.select(F.format_string("%d.json", "id").alias("name"), "document").unionByName(index)
-        .select("name", F.col("document").alias("content")),
-        f"{out_dir}/monthly_docs",
-    )
-    cells = documents.density_cells(inputs.density, inputs.cell_mean, inputs.field)
-    publish_files(documents.density_documents(cells, params).select("name", F.col("document").alias("content")), f"{out_dir}/density_docs")
+    _publish(doc, F.lit("species.json"), f"{out_dir}/catalog")
+    publish_footprints(inputs, f"{out_dir}/footprints")
+    publish_monthly(inputs, f"{out_dir}/monthly_docs")
+    publish_density(inputs.density, inputs.cell_mean, inputs.field, f"{out_dir}/density_docs", params)
     return rows
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pelagos.operators import catalog as cat
-from pelagos.operators import curation, documents, field, occurrences, sampling
+from pelagos.operators import curation, field, occurrences, sampling
 from pelagos.params import AtlasParams
 from pelagos.plans import jobs
 from pelagos.plans.atlas import Atlas
@@ -124,7 +124,7 @@ def enrich_species_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = fresh_dir(spark, "footprints")
     jobs.curate_species_job(spark, tables_dir, out, PARAMS)
     jobs.build_footprints_job(spark, tables_dir, out, PARAMS)
-    return read_versioned(spark, f"{out}/species_enriched").select(
+    return read_versioned(spark, f"{out}/species").select(
         "aphia_id", "n_cells", "n_records", "year_counts", "has_cells"
     )
 
@@ -242,18 +242,18 @@ def write_catalog_document(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def publish_footprint_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    i = _stored_inputs(spark, tables_dir)
-    return documents.footprint_documents(i.footprint.join(i.published, "aphia_id", "left_semi"), i.ids)
+    inputs = _stored_inputs(spark, tables_dir)
+    return jobs.publish_footprints(inputs, f"{inputs.out_dir}/footprints")
 
 
 def publish_monthly_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    i = _stored_inputs(spark, tables_dir)
-    return documents.monthly_documents(i.monthly, i.published, i.ids)
+    inputs = _stored_inputs(spark, tables_dir)
+    return jobs.publish_monthly(inputs, f"{inputs.out_dir}/monthly_docs")
 
 
 def publish_density_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     a = Atlas(spark, tables_dir)
-    return documents.density_cells(a.density, a.cell_mean, a.field)
+    return jobs.publish_density(a.density, a.cell_mean, a.field, f"{fresh_dir(spark, 'density')}/density_docs", PARAMS)
 
 
 # -- tiles --------------------------------------------------------------------------
@@ -300,14 +300,24 @@ def colorize_field_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     return raster.colorize_cells(_tiles(spark, tables_dir).layers)
 
 
+def _rendered(spark: SparkSession, tables_dir: str) -> str:
+    from pelagos.plans.tiles import render_tiles_job
+
+    root = f"{fresh_dir(spark, 'tiles')}/sst"
+    render_tiles_job(_stored_field(spark, tables_dir), root, PARAMS)
+    return root
+
+
 def export_tiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _tiles(spark, tables_dir).images()
+    from pelagos.plans.tiles import written_images
+
+    return written_images(spark, _rendered(spark, tables_dir))
 
 
 def tile_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from pelagos.plans.tiles import manifest
+    from pelagos.plans.tiles import written_manifest
 
-    return manifest(Atlas(spark, tables_dir).field, PARAMS)
+    return written_manifest(spark, _rendered(spark, tables_dir))
 
 
 def render_tiles(spark: SparkSession, tables_dir: str) -> DataFrame:

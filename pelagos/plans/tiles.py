@@ -3,13 +3,13 @@ Web Mercator, colour-ramped RGBA image, plus the manifest the map reads."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pelagos.operators import field as fld
 from pelagos.operators import raster
 from pelagos.params import MERCATOR_LAT_LIMIT, AtlasParams
-from pelagos.sinks.files import publish_files
+from pelagos.sinks.files import publish_files, read_current, read_documents
 from pelagos.sinks.png import encode_layers
 
 
@@ -61,3 +61,16 @@ def render_tiles_job(field: DataFrame, out_root: str, params: AtlasParams = Atla
     return spark.read.format("binaryFile").load(target).select(
         F.regexp_extract("path", r"([^/]+)$", 1).alias("name"), "length"
     ).where(~F.col("name").startswith("_"))
+
+
+def written_images(spark: SparkSession, out_root: str) -> DataFrame:
+    """``layer`` and ``png`` of the images currently published under a root."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.png").load(read_current(out_root))
+    return files.select(F.regexp_extract("path", r"([^/]+)\.png$", 1).alias("layer"), F.col("content").alias("png"))
+
+
+def written_manifest(spark: SparkSession, out_root: str) -> DataFrame:
+    """The manifest that is published with the images, as one row."""
+    schema = "months array<string>, bounds array<array<double>>, projection string, temp_min double, temp_max double, width int, height int"
+    docs = read_documents(spark, read_current(out_root)).where("name = 'field.json'")
+    return docs.select(F.from_json("document", schema).alias("m")).select("m.*")

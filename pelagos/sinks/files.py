@@ -20,6 +20,7 @@ import uuid
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceWriter, WriterCommitMessage
 
 # The writer runs in Python workers; ship this module's code with it so the
@@ -110,6 +111,12 @@ def publish_files(df: DataFrame, root: str, name_col: str = "name", content_col:
     return target
 
 
+def read_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The JSON documents in a published folder: ``name`` and ``document``."""
+    files = spark.read.option("pathGlobFilter", "*.json").text(folder, wholetext=True)
+    return files.select(F.col("_metadata.file_name").alias("name"), F.col("value").alias("document"))
+
+
 def read_current(root: str) -> str:
     """The folder of the currently published version under ``root``."""
     fs, base = _filesystem(root.rstrip("/"))

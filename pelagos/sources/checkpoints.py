@@ -17,6 +17,33 @@ from pelagos.sinks.tables import has_table
 FRAME_ROWS = "aphia_id bigint, ym string, lng double, lat double, n bigint"
 
 
+def _documents(spark: SparkSession, folder: str) -> DataFrame:
+    docs = (
+        spark.read.schema(FRAME_CHECKPOINT)
+        .option("mode", "PERMISSIVE")
+        .option("pathGlobFilter", "*.json")
+        .json(folder)
+    )
+    return docs.where(F.col("complete").eqNullSafe(True))
+
+
+def checkpoint_summaries(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per complete checkpoint in a folder, with its number of months
+    and of monthly cells in place of the frames."""
+    sizes = F.transform(F.map_values("frames"), lambda entries: F.size(entries).cast("long"))
+    return _documents(spark, folder).select(
+        "taxon_id",
+        "aphia_id",
+        "scientific_name",
+        F.col("group").alias("display_group"),
+        "start_year",
+        "grid_precision",
+        "complete",
+        F.size("frames").alias("n_frames"),
+        F.aggregate(sizes, F.lit(0).cast("long"), lambda total, n: total + n).alias("n_entries"),
+    )
+
+
 def read_frame_checkpoints(spark: SparkSession, root: str) -> DataFrame:
     """Monthly cell rows ``(aphia_id, ym, lng, lat, n)`` of the complete
     checkpoints currently published under ``root``."""
@@ -24,15 +51,7 @@ def read_frame_checkpoints(spark: SparkSession, root: str) -> DataFrame:
 
     if not has_table(root):
         return spark.createDataFrame([], FRAME_ROWS)
-    docs = (
-        spark.read.schema(FRAME_CHECKPOINT)
-        .option("mode", "PERMISSIVE")
-        .option("pathGlobFilter", "*.json")
-        .json(read_current(root))
-    )
-    frames = docs.where(F.col("complete").eqNullSafe(True)).select(
-        "aphia_id", F.explode("frames").alias("ym", "entries")
-    )
+    frames = _documents(spark, read_current(root)).select("aphia_id", F.explode("frames").alias("ym", "entries"))
     return frames.select("aphia_id", "ym", F.explode("entries").alias("e")).select(
         "aphia_id",
         "ym",
