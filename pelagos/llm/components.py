@@ -19,8 +19,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     of the longest chain. Neighbours are only ever aggregated, never gathered,
     and each round is a table of its own in the shared folder.
     """
+    links = saved(links.select("a", "b").distinct(), "links")  # the search for links runs only here
     edges = links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct()
-    edges = saved(edges, "links")
     before = None
     while True:
         both = edges.select("u", "v").union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
