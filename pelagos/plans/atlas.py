@@ -131,10 +131,3 @@ class Atlas:
         keys = self.published.select("display_group").distinct()
         series = sampling.weighted_monthly_sst(located, self.field, keys, by=("display_group",))
         return series.select("display_group", "ym", "sst", "weight")
-
-    def density_with_field(self) -> DataFrame:
-        """Density cells in visit order with their dictionary id and the
-        rounded all-time temperature at the nearest field cell."""
-        from pelagos.operators.documents import density_cells
-
-        return density_cells(self.density, self.cell_mean, self.field)
