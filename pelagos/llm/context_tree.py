@@ -65,13 +65,13 @@ def _bit_counts(counts: np.ndarray, bit: int) -> np.ndarray:
 def _weigh(bits: np.ndarray, below: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
     """Log-probability that a node's subtree gives to all that the node has
     seen, and the share of the node's own estimator in it."""
-    total, share = np.zeros(bits.shape[1:], np.float32), np.ones(bits.shape[1:], np.float32)
+    total, share = np.zeros(bits.shape[1:]), np.ones(bits.shape[1:])
     seen = np.nonzero(bits.any(axis=0))
-    zeros, ones = (b[seen].astype(np.float64) for b in bits)
+    zeros, ones = (b[seen] for b in bits)
     own = _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1) - np.log(np.pi)
     total[seen] = own if below is None else np.logaddexp(own, below[seen]) - np.log(2)
     if below is not None:
-        share[seen] = np.exp(own - np.log(2) - total[seen])
+        share[seen] = np.exp(-np.logaddexp(0, below[seen] - own))  # never above 1, however large the logs are
     return total, share
 
 
@@ -129,7 +129,7 @@ def grow(counts: pd.DataFrame) -> Tree:
     nodes = pd.concat([pd.DataFrame({"depth": [0], "context": [0]}), counts[["depth", "context"]]]).drop_duplicates().sort_values(["depth", "context"])
     depth, context = nodes["depth"].to_numpy(np.int64), nodes["context"].to_numpy(np.int64)
     row = pd.Series(np.arange(len(nodes)), pd.MultiIndex.from_frame(nodes))
-    seen = np.zeros((len(nodes), 256), np.float32)
+    seen = np.zeros((len(nodes), 256))  # doubles hold counts exactly, so differences of them are never negative
     seen[row[pd.MultiIndex.from_frame(counts[["depth", "context"]])].to_numpy(), counts["byte"].to_numpy(np.int64)] = counts["n"]
     above = np.maximum(depth - 1, 0)
     parent = row[pd.MultiIndex.from_arrays([above, context & (1 << 8 * above) - 1])].to_numpy()

@@ -4,6 +4,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -154,6 +155,14 @@ def test_language_model_learns_the_order_of_letters(spark):
         assert rows[i].base_score == pytest.approx(sum(np.log10((seen[t] + 1) / (total + kinds + 1)) for t in tokens))
 
 
+def test_language_model_stays_finite_for_large_counts():
+    # Made-up counts: "a" comes 2^24 times after "aaaaa" and once after "bbbbb"; their sum needs more than 24 bits.
+    context = lambda letter, depth: int.from_bytes(letter * depth, "little")
+    counts = pd.DataFrame([(0, 0, 97, (1 << 24) + 1), *((d, context(x, d), 97, n) for d in range(1, 6) for x, n in ((b"a", 1 << 24), (b"b", 1)))],
+                          columns=["depth", "context", "byte", "n"])
+    assert np.isfinite(context_tree.grow(counts).score(b"aaaaaaaabbbbbba\xff")).all()
+
+
 def test_languages_of_new_texts(spark):
     draw = np.random.default_rng(3)
     parts = {"aa": ["kur", "tis", "mok"], "bb": ["élo", "ria", "umi"]}
