@@ -120,7 +120,7 @@ def mixed_texts(mixed: DataFrame, text: str = "text") -> DataFrame:
     cut = lambda start, end: F.array_join(F.slice(pieces, start + 1, F.greatest(end - start, F.lit(0))), "")
     part = F.col("last") - F.col("first") + F.col("wrapped")
     start, end, wrapped = (F.col(c).cast("int") for c in ("first", "last", "wrapped"))
-    again = F.when(part == 0, F.lit(None).cast("string")).when(part == F.col("taken") - F.col("times") * part, body).otherwise(
+    again = F.when(part == 0, F.lit(None).cast("string")).when(part == F.size(pieces), body).otherwise(
         F.concat(cut(F.lit(0), wrapped), cut(start, end)))
     copies = F.concat(F.array_repeat(body, F.col("times").cast("int")), F.array_repeat(again, (part > 0).cast("int")))
     return with_columns(mixed.withColumn("_copy", F.explode(copies)), {text: F.col("_copy")}).drop("_copy")

@@ -84,6 +84,14 @@ def test_mix_meets_its_targets_and_cuts_texts_to_them(spark):
     assert copies == Counter({r.doc_id: 0 for r in rows}) + sum((Counter({r.doc_id: r.taken}) for r in rows), Counter())
 
 
+def test_texts_of_a_source_above_its_target_are_cut(spark):
+    docs = spark.createDataFrame([(i, "w " * n, source, n) for i, (n, source) in enumerate([(1000, "a"), (1000, "b"), (30, "b")])], "doc_id long, text string, source string, size long")
+    mixed = mixing.mix(docs, share=0.5, block_words=8)
+    taken = {r.doc_id: r.taken for r in mixed.collect() if r.taken}
+    assert 0 < taken[0] < 1000 and sum(taken.values()) == pytest.approx(1015, abs=8)
+    assert {r.doc_id: len(_words(r.text)) for r in mixing.mixed_texts(mixed).collect()} == taken
+
+
 def test_boilerplate_goes_by_site_and_copies_count_once(spark):
     rows = [(i, f"menu\nown {i}\n", "a") for i in range(20)] + [(50 + i, f"menu\nown {i}", None) for i in range(3)] + [(100 + i, "same\ncopy", "b") for i in range(30)]
     rows += [(200 + i, f"text {i}", "b") for i in range(9)] + [(300, None, "a"), (301, "menu", "a")]
