@@ -13,7 +13,7 @@ def _line_key(line: Column) -> Column:
     return F.xxhash64(F.btrim(line, F.lit(SPACES)))
 
 
-def boilerplate_lines(docs: DataFrame, host: str = "source", text: str = "text", max_ratio: float = 0.1, min_pages: int = 5) -> DataFrame:
+def boilerplate_lines(docs: DataFrame, host: str = "source", text: str = "text", max_ratio: float = 0.01, min_pages: int = 5) -> DataFrame:
     """Per host, the hashes of its boilerplate lines: ``host``, ``lines``.
 
     A line is boilerplate if at least ``min_pages`` of the host's pages hold it
@@ -38,7 +38,7 @@ def boilerplate_lines(docs: DataFrame, host: str = "source", text: str = "text",
     return per_host.select("host", F.transform(often, lambda x: x["line"]).alias("lines")).filter(F.size("lines") > 0)
 
 
-def drop_boilerplate(docs: DataFrame, host: str = "source", text: str = "text", max_ratio: float = 0.1, min_pages: int = 5) -> DataFrame:
+def drop_boilerplate(docs: DataFrame, host: str = "source", text: str = "text", max_ratio: float = 0.01, min_pages: int = 5) -> DataFrame:
     """``docs`` with the host's boilerplate lines cut out of ``text``, and with
     ``n_lines`` and ``n_dropped`` (line counts) appended.
 

@@ -17,7 +17,7 @@ def _table(spark: SparkSession, tables: str, name: str, *columns: str) -> DataFr
 
 
 def boilerplate_free_documents(spark: SparkSession, tables: str) -> DataFrame:
-    """Documents without the lines that over a tenth of their source's documents carry."""
+    """Documents without the lines that over a hundredth of their source's documents carry."""
     return line_dedup.drop_boilerplate(_table(spark, tables, "documents", "doc_id", "source", "text"))
 
 

@@ -101,6 +101,12 @@ def test_boilerplate_goes_by_site_and_copies_count_once(spark):
     assert got[300] == (None, 0, 0) and got[301] == ("", 1, 1)
 
 
+def test_a_line_on_a_few_hundredths_of_the_pages_is_boilerplate(spark):
+    rows = [(i, f"own {i}\nsubscribe" if i % 33 == 0 else f"own {i}", "a") for i in range(200)]
+    got = line_dedup.drop_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert {(r.doc_id, r.text) for r in got} == {(i, f"own {i}") for i in range(200)}
+
+
 def test_encoding_equals_the_tokenizers_library(spark):
     import os
 
