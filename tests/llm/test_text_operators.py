@@ -155,7 +155,11 @@ def test_language_model_learns_the_order_of_letters(spark):
     parts = ["ka", "ri", "mo"]
     made = [" ".join("".join(draw.choice(parts, 6)) for _ in range(60)) for _ in range(60)]
     model = context_tree.train(_docs(spark, made[:50]))
-    assert (10.0 ** model.tree.logs.astype(float)).sum(axis=1) == pytest.approx(1, abs=0.01)
+    seen = model.counts.toPandas()
+    context = np.unique(seen["event"].to_numpy() & (1 << 40) - 1)
+    every = np.concatenate([context | byte << 40 for byte in range(256)])
+    n = pd.Series(seen["n"].to_numpy(), seen["event"]).reindex(every, fill_value=0).to_numpy()
+    assert (10.0 ** context_tree.log_probabilities(every, n, model.top)).reshape(256, -1).sum(axis=0) == pytest.approx(1, abs=1e-6)
     rows = {r.doc_id: r for r in context_tree.score(_docs(spark, [*made[50:], None, "", *ODD]), model).collect()}
     # Letters alone need about log10(7) = 0.85 a byte; after each known syllable only three letters or an end can follow.
     assert all(-0.4 < rows[i].score / len(made[50 + i]) < 0 for i in range(10))
@@ -171,10 +175,67 @@ def test_language_model_learns_the_order_of_letters(spark):
 
 def test_language_model_stays_finite_for_large_counts():
     # Made-up counts: "a" comes 2^24 times after "aaaaa" and once after "bbbbb"; their sum needs more than 24 bits.
-    context = lambda letter, depth: int.from_bytes(letter * depth, "little")
-    counts = pd.DataFrame([(0, 0, 97, (1 << 24) + 1), *((d, context(x, d), 97, n) for d in range(1, 6) for x, n in ((b"a", 1 << 24), (b"b", 1)))],
-                          columns=["depth", "context", "byte", "n"])
-    assert np.isfinite(context_tree.grow(counts).score(b"aaaaaaaabbbbbba\xff")).all()
+    event = np.array([int.from_bytes(b"a" + x * 5) for x in (b"a", b"b")] + [int.from_bytes(b"baaaaa")])
+    for most in (1 << 24, 1 << 40):
+        n = np.array([most, 1, 0])
+        logs = context_tree.log_probabilities(event, n, context_tree.top(_summed(context_tree.near_nodes(event, n))))
+        assert np.isfinite(logs).all() and (logs < 0).all()
+
+
+def _summed(near):
+    return pd.DataFrame(near.T).groupby(0).sum().reset_index().to_numpy().T
+
+
+def test_language_model_weighs_every_context(spark):
+    """Against the recursive definition, on more contexts than 2^15."""
+    from functools import cache
+    from math import exp, lgamma, log, log10, pi
+
+    draw = np.random.default_rng(5)
+    made = ["".join(draw.choice(list("abcdefghijklmnop"), 400)) for _ in range(40)]
+    nodes, below = {}, {}
+    for t in made:
+        line = b"\xff" * 5 + t.encode() + b"\xff"
+        for i in range(5, len(line)):
+            for bit in range(8):
+                start = (256 | line[i]) >> 8 - bit
+                for d in range(6):
+                    node = start, line[i - d:i]
+                    nodes.setdefault(node, [0, 0])[line[i] >> 7 - bit & 1] += 1
+                    if d:
+                        below.setdefault((start, line[i - d + 1:i]), set()).add(node)
+    assert len({c for _, c in nodes}) > 1 << 15
+
+    own = lambda node: lgamma(nodes[node][0] + 0.5) + lgamma(nodes[node][1] + 0.5) - lgamma(sum(nodes[node]) + 1) - log(pi)
+
+    @cache
+    def longer(node):
+        return sum(map(total, below[node]))
+
+    @cache
+    def total(node):
+        return own(node) if len(node[1]) == 5 else float(np.logaddexp(own(node), longer(node))) - log(2)
+
+    def one(start, context, d=0):
+        node = start, context[5 - d:]
+        guess = (nodes[node][1] + 0.5) / (sum(nodes[node]) + 1)
+        if d == 5 or (start, context[4 - d:]) not in nodes:
+            return guess
+        share = 1 / (1 + exp(min(700, longer(node) - own(node))))
+        return share * guess + (1 - share) * one(start, context, d + 1)
+
+    asked = [made[3][:50], made[7][100:150], "abcabcabc"]
+    want = []
+    for t in asked:
+        line, log_sum = b"\xff" * 5 + t.encode() + b"\xff", 0
+        for i in range(5, len(line)):
+            for bit in range(8):
+                p = one((256 | line[i]) >> 8 - bit, line[i - 5:i])
+                log_sum += log10(p if line[i] >> 7 - bit & 1 else 1 - p)
+        want.append(log_sum)
+    docs = lambda texts: spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.score for r in context_tree.score(docs(asked), context_tree.train(docs(made))).collect()}
+    assert [got[i] for i in range(3)] == pytest.approx(want)
 
 
 def test_languages_of_new_texts(spark):
