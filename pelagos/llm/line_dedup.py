@@ -29,13 +29,11 @@ def boilerplate_lines(docs: DataFrame, host: str = "source", text: str = "text",
     keys = F.array_distinct(F.transform(F.filter("lines", lambda x: F.btrim(x, F.lit(SPACES)) != ""), _line_key))
     # The page itself is counted as a line that every page holds, so one pass gives both numbers.
     lines = pages.select("host", "page", F.explode(F.concat(F.array(F.lit(None).cast("long")), keys)).alias("line")).distinct()
-    counts = lines.groupBy("host", "line").count().filter(F.col("line").isNull() | (F.col("count") >= min_pages))
-    per_host = counts.groupBy("host").agg(
-        F.max(F.when(F.col("line").isNull(), F.col("count"))).alias("pages"),
-        F.collect_list(F.when(F.col("line").isNotNull(), F.struct("line", "count"))).alias("lines"),
-    )
-    often = F.filter("lines", lambda x: x["count"] > F.col("pages") * F.lit(max_ratio))
-    return per_host.select("host", F.transform(often, lambda x: x["line"]).alias("lines")).filter(F.size("lines") > 0)
+    counts = saved(lines.groupBy("host", "line").count().filter(F.col("line").isNull() | (F.col("count") >= min_pages)), "line-counts")
+    pages = counts.filter("line is null").select(F.col("host").alias("of"), F.col("count").alias("pages"))
+    # Only boilerplate is gathered by host; a large host repeats many more lines than that.
+    often = counts.filter("line is not null").join(pages, F.col("host").eqNullSafe(F.col("of"))).filter(F.col("count") > F.col("pages") * F.lit(max_ratio))
+    return often.groupBy("host").agg(F.collect_list("line").alias("lines"))
 
 
 def drop_boilerplate(docs: DataFrame, host: str = "source", text: str = "text", max_ratio: float = 0.01, min_pages: int = 5) -> DataFrame:

@@ -107,6 +107,11 @@ def test_a_line_on_a_few_hundredths_of_the_pages_is_boilerplate(spark):
     assert {(r.doc_id, r.text) for r in got} == {(i, f"own {i}") for i in range(200)}
 
 
+def test_lines_are_gathered_by_site_after_the_ratio_has_filtered_them(spark):
+    plan = line_dedup.boilerplate_lines(_docs(spark))._jdf.queryExecution().optimizedPlan().toString()
+    assert 0 < plan.index("collect_list") < plan.index("* 0.01")
+
+
 def test_encoding_equals_the_tokenizers_library(spark):
     import os
 
