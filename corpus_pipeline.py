@@ -28,10 +28,15 @@ def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, tables: str) ->
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """The document with the smallest id of each group of near-duplicates."""
-    groups = simhash.near_duplicates(docs, shingle=3, distance=3)
-    first = saved(groups.filter("doc_id = component_id").select("doc_id"), "kept-documents")
-    return docs.select(COLUMNS).join(first, "doc_id", "left_semi")
+    """The document with the smallest id of each group of near-duplicates.
+
+    Rows are told apart by a number of their own: one without an id stays if
+    no other is near it, and of rows that repeat an id and a text one stays."""
+    rows = saved(docs.select(COLUMNS).withColumn("row_id", F.monotonically_increasing_id()), "numbered-documents")
+    groups = simhash.near_duplicates(rows, "row_id", shingle=3, distance=3).select(F.col("doc_id").alias("row_id"), "component_id")
+    smallest = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_id"))
+    first = groups.join(rows.select("row_id", "doc_id"), "row_id").groupBy("component_id").agg(smallest.alias("first")).select("first.row_id")
+    return rows.join(saved(first, "kept-documents"), "row_id", "left_semi").select(COLUMNS)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from pelagos.llm import bpe, context_tree, language_id, line_dedup, mixing, quality, simhash, url_filter
 
 ODD = [None, "", " \t\n", "one", "a b c a b c", "a b a b a b a", "x\ny\nx\n\n x\ny", "é#ü 日本 & <b>| $5 100%", "w " * 3000, "a b c d\x0ba b\x0cc", "The the THE\r\nthe"]
@@ -146,6 +147,14 @@ def test_fingerprints_and_their_groups(spark):
     assert simhash.near_duplicates(_docs(spark).limit(0)).count() == 0
 
 
+def test_near_duplicates_without_an_id_or_with_a_repeated_one(spark):
+    text = lambda k: " ".join(f"word{k * i * i % 701}" for i in range(1, 90))
+    rows = [(None, text(1)), (None, text(2)), (7, text(3)), (7, text(3)), (9, text(4)), (8, text(4)), (None, text(4)), (7, text(5))]
+    docs = spark.createDataFrame([(i, t, "en", "a", len(t)) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "").collect()
+    assert Counter((r.doc_id, r.text) for r in kept) == Counter([(None, text(1)), (None, text(2)), (7, text(3)), (8, text(4)), (7, text(5))])
+
+
 def test_trie_join_finds_all_near_pairs():
     draw = np.random.default_rng(2)
     keys = draw.integers(0, 1 << 12, 300, dtype=np.uint64) << np.uint64(40)
