@@ -7,6 +7,7 @@ from pelagos.functions.columns import (
     lenient_int,
     month_key,
     month_spine,
+    nearest_on_sorted,
     safe_round,
 )
 
@@ -17,5 +18,6 @@ __all__ = [
     "lenient_int",
     "month_key",
     "month_spine",
+    "nearest_on_sorted",
     "safe_round",
 ]

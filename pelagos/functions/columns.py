@@ -77,3 +77,22 @@ def bbox_centre(ring: Column | str, digits: int = 4) -> tuple[Column, Column]:
     lng = (F.array_min(xs) + F.array_max(xs)) / F.lit(2.0)
     lat = (F.array_min(ys) + F.array_max(ys)) / F.lit(2.0)
     return safe_round(lng, digits), safe_round(lat, digits)
+
+
+def nearest_on_sorted(axis: Column, value: Column) -> Column:
+    """The element of ``axis``, an ascending array, that is nearest to
+    ``value``: the lower one in a tie, the end for a value beyond it.
+
+    A binary search inside the row, so that raw values need neither a join
+    nor a sort. Arrays of up to 65,535 elements are searched in full."""
+    steps = F.array(*[F.lit(1 << k) for k in range(15, -1, -1)])
+    # The number of elements up to the value, found from its highest bit down.
+    below = F.aggregate(
+        steps, F.lit(0), lambda found, step: F.when(F.get(axis, found + step - 1) <= value, found + step).otherwise(found)
+    )
+
+    def nearer(i: Column) -> Column:
+        low, high = F.get(axis, i - 1), F.get(axis, i)
+        return F.when(low.isNull(), high).when(high.isNull() | (value - low <= high - value), low).otherwise(high)
+
+    return F.transform(F.array(below), nearer)[0]

@@ -10,6 +10,8 @@ all derive from the cube, never from the raw records again.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,9 +23,10 @@ from pelagos.operators.joins import broadcast_bounded
 CUBE_KEYS = ["aphia_id", "gx", "gy", "year", "month"]
 
 
-def _raw_fields(occurrences: DataFrame) -> DataFrame:
+def _raw_fields(occurrences: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     return occurrences.select(
         "record_id",
+        *also,
         "dropped",
         F.col("interpreted.aphiaid").alias("aphia_id"),
         F.col("interpreted.decimalLongitude").alias("lng"),
@@ -37,12 +40,13 @@ def _finite(c: str) -> F.Column:
     return F.col(c).isNotNull() & ~F.isnan(c) & (F.abs(c) != F.lit(float("inf")))
 
 
-def valid_occurrences(occurrences: DataFrame, cells_per_degree: int = 10) -> DataFrame:
+def valid_occurrences(occurrences: DataFrame, cells_per_degree: int = 10, also: Sequence[str] = ()) -> DataFrame:
     """Usable records: not flagged dropped (null counts as not dropped) and
     with both coordinates finite. Adds the integer cell keys ``gx``/``gy``
     and the leniently parsed ``year``/``month``. No range check, species
-    filter or de-duplication: repeated rows stay."""
-    r = _raw_fields(occurrences).where(
+    filter or de-duplication: repeated rows stay. ``also`` names further
+    columns of the raw table to keep, after the others."""
+    r = _raw_fields(occurrences, also).where(
         ~F.col("dropped").eqNullSafe(True) & _finite("lng") & _finite("lat")
     )
     return r.select(
@@ -54,6 +58,7 @@ def valid_occurrences(occurrences: DataFrame, cells_per_degree: int = 10) -> Dat
         cell_key("lat", cells_per_degree).alias("gy"),
         lenient_int("year_text").alias("year"),
         lenient_int("month_text").alias("month"),
+        *also,
     )
 
 

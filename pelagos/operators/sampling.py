@@ -320,13 +320,17 @@ SPECIES_SST_QUANTILES_SQL = f"""{_quantiles_sql("[0.1, 0.25, 0.5, 0.75, 0.9]")}
 SELECT p.aphia_id, l.q, x.value FROM published p CROSS JOIN levels l
 LEFT JOIN quantiles x ON x.aphia_id = p.aphia_id AND x.q = l.q"""
 
-SPECIES_THERMAL_NICHE_SQL = f"""{_quantiles_sql("[0.1, 0.9]")}
-SELECT p.aphia_id,
-  (SELECT sum(w * v) / sum(w) FROM vals WHERE vals.aphia_id = p.aphia_id) AS mean,
-  (SELECT value FROM quantiles x WHERE x.aphia_id = p.aphia_id AND x.q = 0.1) AS p10,
-  (SELECT value FROM quantiles x WHERE x.aphia_id = p.aphia_id AND x.q = 0.9) AS p90,
-  (SELECT max(sst) - min(sst) FROM series s WHERE s.aphia_id = p.aphia_id) AS amp
-FROM published p"""
+WITH_NICHE = f"""{_quantiles_sql("[0.1, 0.9]")},
+niche AS (
+  SELECT p.aphia_id,
+    (SELECT sum(w * v) / sum(w) FROM vals WHERE vals.aphia_id = p.aphia_id) AS mean,
+    (SELECT value FROM quantiles x WHERE x.aphia_id = p.aphia_id AND x.q = 0.1) AS p10,
+    (SELECT value FROM quantiles x WHERE x.aphia_id = p.aphia_id AND x.q = 0.9) AS p90,
+    (SELECT max(sst) - min(sst) FROM series s WHERE s.aphia_id = p.aphia_id) AS amp
+  FROM published p
+)"""
+
+SPECIES_THERMAL_NICHE_SQL = f"{WITH_NICHE} SELECT * FROM niche"
 
 GROUP_MONTHLY_SST_SQL = f"""WITH {SAMPLING_CTES},
 grp AS (

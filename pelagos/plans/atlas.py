@@ -52,7 +52,16 @@ class Atlas:
     # -- occurrences --------------------------------------------------------
     @cached_property
     def valid(self) -> DataFrame:
-        return occurrences.valid_occurrences(self.tables.occurrences, self.params.cells_per_degree)
+        return self.valid_with()
+
+    def valid_with(self, *also: str) -> DataFrame:
+        """Valid records with further columns of the raw table."""
+        return occurrences.valid_occurrences(self.tables.occurrences, self.params.cells_per_degree, also)
+
+    @cached_property
+    def records(self) -> DataFrame:
+        """The valid records of curated species, those that the cube counts."""
+        return occurrences.restrict_to_species(self.valid, self.species, self.species_bound)
 
     @cached_property
     def species_bound(self) -> int:

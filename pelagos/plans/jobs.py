@@ -24,7 +24,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pelagos.operators import catalog, curation, documents, field, occurrences, sampling
+from pelagos.operators import catalog, curation, documents, field, habitat, occurrences, sampling
 from pelagos.params import AtlasParams
 from pelagos.plans.atlas import quota_bound
 from pelagos.sinks.files import publish_files, read_documents
@@ -122,6 +122,12 @@ def build_field_job(spark: SparkSession, tables_dir: str, out_dir: str, params:
     return stored
 
 
+def enrich_records_job(records: DataFrame, monthly_field: DataFrame, out_dir: str) -> DataFrame:
+    """Records with the temperature of their place and month, as a stored table."""
+    write_table(habitat.record_temperatures(records, monthly_field), f"{out_dir}/record_temperatures")
+    return read_versioned(records.sparkSession, f"{out_dir}/record_temperatures")
+
+
 class CatalogInputs:
     """The stored snapshot, footprint tables and field a catalog run reads.
     Tables that several results share are stored on first use."""

@@ -8,11 +8,13 @@ plans over the landed tables.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pelagos.operators import catalog as cat
-from pelagos.operators import curation, field, occurrences, sampling
+from pelagos.operators import curation, diversity, field, habitat, occurrences, provenance, sampling
 from pelagos.params import AtlasParams
 from pelagos.plans import jobs
 from pelagos.plans.atlas import Atlas
@@ -21,6 +23,9 @@ from pelagos.sinks.tables import read_versioned
 
 PARAMS = AtlasParams()
 
+# Records ingested before this time made up the release before the current one.
+NEW_RELEASE = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+
 
 # -- curation -----------------------------------------------------------------
 
@@ -188,6 +193,52 @@ def group_monthly_sst(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Atlas(spark, tables_dir).group_monthly_sst()
 
 
+# -- habitats and diversity ---------------------------------------------------------
+
+def enrich_occurrences_with_sst(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes the table of records with their temperature and reads it back."""
+    a = Atlas(spark, tables_dir)
+    return jobs.enrich_records_job(a.records, a.field, fresh_dir(spark, "habitat"))
+
+
+def project_thermal_habitat(spark: SparkSession, tables_dir: str) -> DataFrame:
+    a = Atlas(spark, tables_dir)
+    return habitat.thermal_habitat(a.niche, a.located, a.field)
+
+
+def species_sst_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    a = Atlas(spark, tables_dir)
+    return habitat.records_by_temperature(a.monthly_sst, a.monthly, a.published)
+
+
+def species_cooccurrence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return diversity.species_cooccurrence(Atlas(spark, tables_dir).footprint)
+
+
+def expected_species_richness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return diversity.expected_richness(Atlas(spark, tables_dir).footprint)
+
+
+def species_density_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    a = Atlas(spark, tables_dir)
+    return diversity.species_in_boxes(a.footprint, diversity.density_boxes(a.tables.density_features))
+
+
+# -- provenance -----------------------------------------------------------------------
+
+def dataset_credits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    a = Atlas(spark, tables_dir)
+    return provenance.dataset_credits(a.valid_with("dataset_id"), a.species, a.species_bound)
+
+
+def compare_releases(spark: SparkSession, tables_dir: str, previous: dt.datetime = NEW_RELEASE) -> DataFrame:
+    """Changes against the release of all records ingested before ``previous``."""
+    a = Atlas(spark, tables_dir)
+    return provenance.compare_releases(
+        a.valid_with("ingested_at"), a.species, a.field, a.cell_mean, previous, a.species_bound, PARAMS.cells_per_degree
+    )
+
+
 # -- catalog ------------------------------------------------------------------------
 
 def publishable_species(spark: SparkSession, tables_dir: str) -> DataFrame:

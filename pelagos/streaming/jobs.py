@@ -20,6 +20,7 @@ resumes where it stopped; micro-batch writes are replay-safe.
 from __future__ import annotations
 
 import logging
+import threading
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,10 +33,13 @@ from pelagos.operators import sampling
 from pelagos.params import AtlasParams
 from pelagos.schemas import OCCURRENCES, SST_GRIDS
 from pelagos.sinks.tables import has_table, read_versioned, write_table
-from pelagos.streaming.stores import read_months, upsert, write_months
+from pelagos.streaming.stores import current_version, parts_of, read_parts, replace_parts, upsert
 
 log = logging.getLogger("pelagos")
 
+# The cube is stored by species. A batch rewrites only the parts of its species.
+CUBE_PARTS = 16
+
 CUBE_SCHEMA = "aphia_id bigint, gx int, gy int, year int, month int, n bigint"
 
 
@@ -71,9 +75,10 @@ def occurrence_cube_stream(
     counts = occ.occurrence_cube(occ.valid_occurrences(rows, params.cells_per_degree), species)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert(batch.sparkSession, store, batch, occ.CUBE_KEYS)
+        by_species = F.pmod(F.xxhash64("aphia_id"), F.lit(CUBE_PARTS))
+        stored = upsert(batch.sparkSession, store, batch, occ.CUBE_KEYS, by_species)
         if on_batch is not None:
-            on_batch(batch_id, batch.select("aphia_id").distinct())
+            on_batch(batch_id, stored.select("aphia_id").distinct())
 
     return (
         counts.writeStream.outputMode("update")
@@ -86,9 +91,27 @@ def occurrence_cube_stream(
 
 def stream_occurrence_cube(spark: SparkSession, source: str, species: DataFrame, out_dir: str,
                            params: AtlasParams = AtlasParams()) -> DataFrame:
-    """Run the streaming cube over everything landed so far; return the cube."""
+    """Run the streaming cube over everything landed so far; return the cube.
+    A later call with the same ``out_dir`` resumes where this one stopped."""
     _run(occurrence_cube_stream(spark, source, species, f"{out_dir}/cube", f"{out_dir}/_stream_cube", params))
-    return read_versioned(spark, f"{out_dir}/cube")
+    return streamed_cube(spark, out_dir)
+
+
+def streamed_cube(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The cube as stored now. The DataFrame stays at this version."""
+    cube = read_parts(spark, current_version(f"{out_dir}/cube"))
+    return spark.createDataFrame([], CUBE_SCHEMA) if cube is None else cube
+
+
+def cube_history(stops: Sequence[DataFrame]) -> DataFrame:
+    """Every group of the last of several states of a cube, with its count in
+    each as ``after_1``, ``after_2`` and so on; null before it was stored."""
+    tagged = [cube.select(*occ.CUBE_KEYS, "n", F.lit(i).alias("stop")) for i, cube in enumerate(stops, 1)]
+    rows = tagged[0]
+    for other in tagged[1:]:
+        rows = rows.unionByName(other)
+    counts = [F.max(F.when(F.col("stop") == i, F.col("n"))).alias(f"after_{i}") for i in range(1, len(stops) + 1)]
+    return rows.groupBy(*occ.CUBE_KEYS).agg(*counts)
 
 
 def monthly_field_stream(
@@ -115,9 +138,7 @@ def monthly_field_stream(
         batch.write.mode("append").partitionBy("ym").parquet(landed_root)
         landed_schema = T.StructType([*SST_GRIDS.fields, T.StructField("ym", T.StringType())])
         landed = s.read.schema(landed_schema).parquet(landed_root).where(F.col("ym").isin(touched))
-        write_months(fld.monthly_field(landed.drop("ym"), params), f"{out_dir}/field", touched)
-        months = sorted({*_known_months(s, out_dir), *touched})
-        write_table(s.createDataFrame([(m,) for m in months], "ym string"), f"{out_dir}/field_months")
+        replace_parts(f"{out_dir}/field", fld.monthly_field(landed.drop("ym"), params), F.col("ym"))
         log.info("field batch %d refreshed months %s", batch_id, touched)
         if on_batch is not None:
             on_batch(batch_id, touched)
@@ -130,14 +151,8 @@ def monthly_field_stream(
     )
 
 
-def _known_months(spark: SparkSession, out_dir: str) -> list[str]:
-    if not has_table(f"{out_dir}/field_months"):
-        return []
-    return [r.ym for r in read_versioned(spark, f"{out_dir}/field_months").collect()]
-
-
 def stored_field(spark: SparkSession, out_dir: str) -> DataFrame | None:
-    return read_months(spark, f"{out_dir}/field", _known_months(spark, out_dir))
+    return read_parts(spark, current_version(f"{out_dir}/field"))
 
 
 def stream_monthly_field(spark: SparkSession, source: str, out_dir: str,
@@ -158,68 +173,62 @@ def _axes(field: DataFrame) -> DataFrame:
 
 def refresh_series(spark: SparkSession, species: DataFrame, out_dir: str, params: AtlasParams,
                    months: Sequence[str] | None = None, touched_species: DataFrame | None = None) -> None:
-    """Recompute the species series from the current cube and field stores.
-
-    The series is stored one versioned table per month. After a field batch
-    only its touched ``months`` are recomputed; after a cube batch only the
-    ``touched_species`` are, and upserted into every month. Either falls back
-    to a full recompute when the field's axes changed (cells can then move
-    onto other field cells) or no series is stored yet."""
-    field = stored_field(spark, out_dir)
-    if field is None or not has_table(f"{out_dir}/cube"):
+    """Bring the stored species series up to date with the cube and the field.
+
+    After a field batch only its touched ``months`` are computed again, after a
+    cube batch only the ``touched_species``. Everything is if the field's axes
+    changed (cells can then move onto other field cells) or months are missing."""
+    root = f"{out_dir}/series"
+    field, cube = stored_field(spark, out_dir), read_parts(spark, current_version(f"{out_dir}/cube"))
+    if field is None or cube is None:
         return
-    field = field.select("ym", "lat", "lon", "sst")
-    all_months = _known_months(spark, out_dir)
-    axes = _axes(field)
-    # Partial refreshes need a complete stored series on the same axes.
-    complete = has_table(f"{out_dir}/series_axes") and all(
-        has_table(f"{out_dir}/series/ym={m}") for m in all_months
-    )
+    stored, axes = parts_of(current_version(root)), _axes(field)
+    complete = parts_of(current_version(f"{out_dir}/field")).keys() <= {*stored, *(months or ())} and has_table(f"{out_dir}/series_axes")
     if complete:
-        stored_axes = read_versioned(spark, f"{out_dir}/series_axes")
-        complete = axes.exceptAll(stored_axes).isEmpty() and stored_axes.exceptAll(axes).isEmpty()
-    if not complete:
-        months, touched_species = None, None
-    targets = all_months if months is None else [m for m in months if m in all_months]
-    footprint = occ.footprints(read_versioned(spark, f"{out_dir}/cube"), params.cells_per_degree)
+        before = read_versioned(spark, f"{out_dir}/series_axes")
+        complete = axes.exceptAll(before).isEmpty() and before.exceptAll(axes).isEmpty()
+    footprint = occ.footprints(cube, params.cells_per_degree)
     published = species.join(footprint.select("aphia_id").distinct(), "aphia_id", "left_semi")
-    if touched_species is not None and months is None:
-        ids = touched_species.select("aphia_id").distinct()
-        footprint = footprint.join(F.broadcast(ids), "aphia_id", "left_semi")
-        published = published.join(F.broadcast(ids), "aphia_id", "left_semi")
+    only_species = complete and months is None and touched_species is not None
+    if only_species:
+        footprint = footprint.join(touched_species, "aphia_id", "left_semi")
+        published = published.join(touched_species, "aphia_id", "left_semi")
     located = sampling.footprint_field_cells(footprint, field, params.cells_per_degree)
-    series = sampling.weighted_monthly_sst(located, field.where(F.col("ym").isin(targets)), published.select("aphia_id"))
-    if touched_species is not None and months is None:
-        series = series.checkpoint(eager=True)
-        for ym in targets:
-            upsert(spark, f"{out_dir}/series/ym={ym}", series.where(F.col("ym") == ym), ["aphia_id", "ym"])
+    if complete and months is not None:
+        field = field.where(F.col("ym").isin(list(months)))
+    series = sampling.weighted_monthly_sst(located, field, published.select("aphia_id"))
+    if only_species:
+        upsert(spark, root, series, ["aphia_id", "ym"], F.col("ym"))
     else:
-        write_months(series, f"{out_dir}/series", targets)
-    write_table(axes, f"{out_dir}/series_axes")
-
-
-def stored_series(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_months(spark, f"{out_dir}/series", _known_months(spark, out_dir))
+        replace_parts(root, series, F.col("ym"), gone=() if complete and months is not None else stored)
+    if not complete:
+        write_table(axes, f"{out_dir}/series_axes")
 
 
 def stream_species_monthly_sst(spark: SparkSession, occurrence_source: str, grid_source: str,
                                species: DataFrame, out_dir: str, params: AtlasParams = AtlasParams()) -> DataFrame:
-    """Run both streams; after each micro-batch, refresh the series from the
-    stores (touched months after a field batch, all months after a cube
-    batch). Returns the series once both have caught up."""
+    """Run both streams and refresh the series after each of their batches, one
+    refresh at a time. Returns the series once both have caught up; a later
+    call with the same ``out_dir`` goes on from there."""
+    one_at_a_time = threading.Lock()
+
     def after_field(_batch_id: int, touched: Sequence[str]) -> None:
-        refresh_series(spark, species, out_dir, params, touched)
+        with one_at_a_time:
+            refresh_series(spark, species, out_dir, params, months=touched)
 
     def after_cube(_batch_id: int, touched: DataFrame) -> None:
-        refresh_series(spark, species, out_dir, params, touched_species=touched)
+        with one_at_a_time:
+            refresh_series(spark, species, out_dir, params, touched_species=touched)
 
     field_q = monthly_field_stream(spark, grid_source, out_dir, f"{out_dir}/_stream_field", params, on_batch=after_field)
     cube_q = occurrence_cube_stream(spark, occurrence_source, species, f"{out_dir}/cube", f"{out_dir}/_stream_cube",
                                     params, on_batch=after_cube)
     _run(field_q)
     _run(cube_q)
-    refresh_series(spark, species, out_dir, params)
-    return stored_series(spark, out_dir).select("aphia_id", "ym", "sst", "n_cells", "weight")
+    series = read_parts(spark, current_version(f"{out_dir}/series"))
+    if series is None:
+        raise RuntimeError("no month of the timeline has SST data, or no species has records")
+    return series.select("aphia_id", "ym", "sst", "n_cells", "weight")
 
 
 # -- incremental batch merge ----------------------------------------------------

@@ -34,3 +34,16 @@ def spark():
     if not s.conf.get("spark.checkpoint.dir", None) and not s.sparkContext.getCheckpointDir():
         s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="pelagos-tests-"))
     yield s
+
+
+@pytest.fixture(scope="session")
+def sea_tables(data_root, tmp_path_factory) -> str:
+    """The odd tables with made-up daily temperatures for the whole globe, so
+    that every species has a sea to be compared with."""
+    from builders import write_sea_grids
+
+    odd, folder = os.path.join(data_root, "odd"), str(tmp_path_factory.mktemp("sea"))
+    for name in ("taxa", "checklist_pages", "density_features", "occurrences"):
+        os.symlink(os.path.join(odd, f"{name}.parquet"), os.path.join(folder, f"{name}.parquet"))
+    write_sea_grids(os.path.join(folder, "sst_grids.parquet"))
+    return folder
