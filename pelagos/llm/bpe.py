@@ -28,7 +28,7 @@ from pelagos.llm.tables import arrow_columns, slices
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"""
 
 
-def _byte_of() -> dict[str, int]:
+def byte_letters() -> dict[str, int]:
     """The letter that stands for each byte in a vocabulary file: printable
     Latin-1 characters for themselves, the others from U+0100 on."""
     plain = [*range(ord("!"), ord("~") + 1), *range(ord("¡"), ord("¬") + 1), *range(ord("®"), ord("ÿ") + 1)]
@@ -44,7 +44,7 @@ class BytePairs:
 
     def __init__(self, definition: str) -> None:
         spec = json.loads(definition)
-        letters = _byte_of()
+        letters = byte_letters()
         text = {token: bytes(letters[c] for c in token) for token in spec["model"]["vocab"]}
         self.ids = {text[token]: i for token, i in spec["model"]["vocab"].items()}
         pairs = (m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"])

@@ -5,10 +5,10 @@ Every function takes a session and the folder that holds ``<table>.parquet``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pelagos.llm import bpe, context_tree, language_id, lattice_dedup, line_dedup, mixing, quality, simhash, url_filter
+from pelagos.llm import bpe, context_tree, language_id, lattice_dedup, line_dedup, mixing, quality, secrets, simhash, token_alignment, url_filter
 from pelagos.llm.tables import saved, word_count
 
 
@@ -94,3 +94,27 @@ def language_model_scores(spark: SparkSession, tables: str) -> DataFrame:
     model = context_tree.train(docs.filter(~held_out))
     scored = context_tree.score(docs.select("doc_id", held_out.alias("held_out"), "text"), model)
     return scored.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(model.words).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def secret_spans(spark: SparkSession, tables: str) -> DataFrame:
+    """Places of all secrets in every document, with a digest of those of known form."""
+    found = secrets.find_secrets(_table(spark, tables, "documents", "doc_id", "text")).select("doc_id", "secrets")
+    known = [d.kind for d in secrets.KNOWN_FORMS]
+
+    def joined(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def number_of(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long")
+
+    return found.select("doc_id", *[number_of(kind).alias(f"n_{kind}") for kind in known],
+                        F.sha2(joined(F.filter("secrets", lambda s: s["kind"].isin(known))), 256).alias("base_sha256"), joined(F.col("secrets")).alias("spans"))
+
+
+def aligned_tokens(spark: SparkSession, tables: str) -> DataFrame:
+    """How the tokens of two vocabularies cover each other in every document."""
+    docs = _table(spark, tables, "documents", "doc_id", "text")
+    aligned = token_alignment.align(docs, token_alignment.read_vocabularies()).drop("text")
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    aligned = saved(aligned.select(*[c for c in aligned.columns if c != "groups"], digest), "aligned-documents")
+    return token_alignment.link_support(aligned).select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
