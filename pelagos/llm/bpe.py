@@ -36,21 +36,35 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(rest)}
 
 
-class BytePairs:
-    """A vocabulary in the ``tokenizers`` library's JSON form."""
-
-    #: Words whose encodings a worker remembers from batch to batch.
-    REMEMBERED = 700_000
+class TokenBytes:
+    """What the ids of a vocabulary in the ``tokenizers`` library's JSON form
+    stand for; all that decoding needs."""
 
     def __init__(self, definition: str) -> None:
         spec = json.loads(definition)
         letters = byte_letters()
-        text = {token: bytes(letters[c] for c in token) for token in spec["model"]["vocab"]}
+        self.bytes = {i: bytes(letters[c] for c in token) for token, i in spec["model"]["vocab"].items()}
+        self.bytes |= {t["id"]: t["content"].encode() for t in spec["added_tokens"]}
+
+    def decode(self, ids: Iterable[int]) -> str:
+        """The text of token ids; bytes that are no UTF-8 become U+FFFD."""
+        return b"".join(map(self.bytes.__getitem__, ids)).decode("utf-8", "replace")
+
+
+class BytePairs(TokenBytes):
+    """A vocabulary for encoding and decoding."""
+
+    #: About how many bytes a worker may spend on remembered words, and as many on remembered pairs.
+    REMEMBERED = 80_000_000
+
+    def __init__(self, definition: str) -> None:
+        super().__init__(definition)
+        spec = json.loads(definition)
+        text = {token: self.bytes[i] for token, i in spec["model"]["vocab"].items()}
         self.ids = {text[token]: i for token, i in spec["model"]["vocab"].items()}
         pairs = (m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"])
         self.ranks = {(text[a], text[b]): rank for rank, (a, b) in enumerate(pairs)}
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        self.bytes = {i: token for token, i in self.ids.items()} | {i: t.encode() for t, i in self.special.items()}
         # All ends of tokens, so that a search to the left stops when no token can end like that.
         self.endings = dict.fromkeys((token[i:] for token in self.ids for i in range(len(token))), -1) | self.ids
         self.pieces = regex.compile(PIECES)
@@ -61,6 +75,7 @@ class BytePairs:
     def _forget(self) -> None:
         self.known: dict[str, int] = {}  # words by number; their tokens lie one after the other
         self.tokens, self.ends = array("i"), array("q", [0])
+        self.held = 0
 
     def merged(self, word: bytes) -> list[bytes]:
         """Byte-pair merging by its definition; used for pairs of tokens."""
@@ -77,7 +92,7 @@ class BytePairs:
         as ``left``: whether it makes the token ``right`` at all."""
         found = self.apart.get((left, right))
         if found is None:
-            if len(self.apart) > self.REMEMBERED:
+            if 200 * len(self.apart) > self.REMEMBERED:  # two numbers, their pair and its place
                 self.apart.clear()
             pair = [self.bytes[i] for i in (left, right) if i >= 0]
             found = self.apart[left, right] = self.merged(b"".join(pair)) == pair
@@ -122,12 +137,13 @@ class BytePairs:
             self.known[word] = len(self.known)
             self.tokens.extend(tokens)
             self.ends.append(len(self.tokens))
+            self.held += 160 + len(word) + 4 * len(tokens)
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """The token ids of all texts in a row, and how many each text has.
         Null is encoded like an empty text."""
         split = [self._split(t or "") for t in texts]
-        if len(self.known) > self.REMEMBERED:
+        if self.held > self.REMEMBERED:
             self._forget()
         self._learn(set().union(*split).difference(self.known))
         words = np.fromiter(map(self.known.__getitem__, chain.from_iterable(split)), np.int64, sum(map(len, split)))
@@ -143,18 +159,14 @@ class BytePairs:
         parts = self.special_parts.split(text)
         return [w for part in parts for w in ([part] if part in self.special else self.pieces.findall(part))]
 
-    def decode(self, ids: Iterable[int]) -> str:
-        """The text of token ids; bytes that are no UTF-8 become U+FFFD."""
-        return b"".join(map(self.bytes.__getitem__, ids)).decode("utf-8", "replace")
-
 
-_LOADED: dict[str, BytePairs] = {}
+_LOADED: dict[tuple[type, str], TokenBytes] = {}
 
 
-def _vocabulary(definition: str) -> BytePairs:
-    if definition not in _LOADED:
-        _LOADED[definition] = BytePairs(definition)
-    return _LOADED[definition]
+def _vocabulary(definition: str, kind: type = BytePairs) -> TokenBytes:
+    if (kind, definition) not in _LOADED:
+        _LOADED[kind, definition] = kind(definition)
+    return _LOADED[kind, definition]
 
 
 def read_vocabulary(path: str | None = None) -> str:
@@ -190,10 +202,12 @@ def decode(tokens: DataFrame, vocabulary: str, ids: str = "token_ids", into: str
     shared = tokens.sparkSession.sparkContext.broadcast(vocabulary)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = _vocabulary(shared.value)
+        table = _vocabulary(shared.value, TokenBytes)
         for batch in batches:
-            texts = [None if not row.is_valid else pairs.decode(row.values.to_numpy(zero_copy_only=False).tolist()) for row in batch.column(ids)]
-            yield arrow_columns(batch, {into: pa.array(texts, pa.string())})
+            for start in range(0, batch.num_rows, 500):
+                part = batch.slice(start, 500)
+                texts = [None if not row.is_valid else table.decode(row.values.to_numpy(zero_copy_only=False).tolist()) for row in part.column(ids)]
+                yield arrow_columns(part, {into: pa.array(texts, pa.string())})
 
     fields = [f for f in tokens.schema.fields if f.name.lower() != into.lower()]
     return tokens.mapInArrow(run, T.StructType([*fields, T.StructField(into, T.StringType())]))

@@ -28,6 +28,19 @@ def saved(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def only_numbered(rows: DataFrame, kept: DataFrame, number: str) -> DataFrame:
+    """The rows of ``rows`` whose ``number`` (long, not null) is among those of ``kept``.
+
+    The numbers travel as bitmaps, one bit for each of 32,768 neighbouring rows,
+    so the list stays small enough for a broadcast where a join on the numbers
+    themselves would long have to shuffle all columns of ``rows``."""
+    bucket, position = F.bitmap_bucket_number(number), F.bitmap_bit_position(number)
+    bitmaps = saved(kept.groupBy(bucket.alias("_bucket")).agg(F.bitmap_construct_agg(position).alias("_bits")), "kept-rows")
+    byte = F.conv(F.hex(F.substr("_bits", (F.floor(position / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    is_set = F.floor(byte / F.pow(F.lit(2), position % 8)) % 2 == 1
+    return rows.withColumn("_bucket", bucket).join(bitmaps, "_bucket").filter(is_set).select(*rows.columns)
+
+
 def word_count(text: Column) -> Column:
     """Number of words of a text; 0 for null."""
     return F.coalesce(F.regexp_count(text, F.lit(f"[^{SPACE_CLASS}]+")), F.lit(0)).cast("long")

@@ -79,14 +79,14 @@ class TokenizerPair:
 
     def encode(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """Tokens of a space and the text by A, and of the text by B, which adds
-        the space. None at all if either doesn't give back these bytes."""
-        whole = (" " + text).encode()
+        the space. None at all if B doesn't give back these bytes; A, which knows
+        every single byte, always does."""
         if len(text) >= self.LONG_SPACE and re.search(r"\s{%d}" % self.LONG_SPACE, text):
             a = self._whole_library().encode(" " + text, add_special_tokens=False).ids
         else:
             a = self.fast.encode_ordinary(" " + text)
         b = self.pieces.encode(text)
-        same = text and b"".join(map(self.bytes_b.__getitem__, b)) == whole and b"".join(map(self.bytes_a.__getitem__, a)) == whole
+        same = text and b"".join(map(self.bytes_b.__getitem__, b)) == (" " + text).encode()
         return (np.array(a, np.int64), np.array(b, np.int64)) if same else (np.empty(0, np.int64), np.empty(0, np.int64))
 
     @lru_cache(1)
@@ -103,11 +103,14 @@ def gallop(short: list[int], long: list[int]) -> list[int]:
     that isn't smaller. Both ascend, and end with the same number."""
     places, low, last = [], 0, len(long) - 1
     for end in short:
-        step = 1
-        while low + step < last and long[low + step] < end:
-            low += step
-            step *= 2
-        low = bisect_left(long, end, low, min(low + step, last))
+        if long[low] < end:
+            low += 1
+            if long[low] < end:
+                step = 1
+                while low + step < last and long[low + step] < end:
+                    low += step
+                    step *= 2
+                low = bisect_left(long, end, low + 1, min(low + step, last))
         places.append(low)
     return places
 
@@ -150,12 +153,12 @@ def _align(pair: TokenizerPair, texts: list[str | None]) -> dict[str, pa.Array]:
     groups = ["".join(words[s:e])[:-1] for s, e in zip((a_of + b_of)[:-1], (a_of + b_of)[1:])]
 
     # Each text's different pairs of ids, with their number.
-    text = np.searchsorted(a_of, i, "right") - 1
-    order = np.lexsort((b[j], a[i], text))
-    text, left, right = text[order], a[i][order], b[j][order]
-    new = np.flatnonzero(np.r_[True, (np.diff(text) != 0) | (np.diff(left) != 0) | (np.diff(right) != 0)][:len(text)])
-    ends = np.searchsorted(text[new], np.arange(len(texts) + 1)).astype(np.int32)
-    lists = {"link_a": left[new], "link_b": right[new], "link_times": np.diff(np.r_[new, len(text)])}
+    text = np.searchsorted(a_of, np.arange(len(a)), "right") - 1
+    pairs, times = np.unique((text * len(pair.bytes_a) + a)[i] * len(pair.bytes_b) + b[j], return_counts=True)
+    pairs, right = np.divmod(pairs, len(pair.bytes_b))
+    text, left = np.divmod(pairs, len(pair.bytes_a))
+    ends = np.searchsorted(text, np.arange(len(texts) + 1)).astype(np.int32)
+    lists = {"link_a": left, "link_b": right, "link_times": times}
     return {
         "n_a": pa.array(np.diff(a_of)), "n_b": pa.array(np.diff(b_of)),
         "n_groups": pa.array(np.diff(np.searchsorted(a_at, a_of))), "groups": pa.array(groups, pa.string()),
