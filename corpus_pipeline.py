@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pelagos.llm import bpe, line_dedup, mixing, quality, simhash
-from pelagos.llm.tables import saved, with_columns, word_count
+from pelagos.llm.tables import only_numbered, saved, with_columns, word_count
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -36,7 +36,7 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables: st
     groups = simhash.near_duplicates(rows, "row_id", shingle=3, distance=3).select(F.col("doc_id").alias("row_id"), "component_id")
     smallest = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_id"))
     first = groups.join(rows.select("row_id", "doc_id"), "row_id").groupBy("component_id").agg(smallest.alias("first")).select("first.row_id")
-    return rows.join(saved(first, "kept-documents"), "row_id", "left_semi").select(COLUMNS)
+    return only_numbered(rows, first, "row_id").select(COLUMNS)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
