@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from pelagos.llm.tables import SPACE_CLASS, SPACES, with_columns
 
-MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals")
+MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals", "n_bars")
 
 
 @dataclass(frozen=True)
@@ -36,12 +36,15 @@ RULES: tuple[Rule, ...] = (
     Rule("symbols", lambda m: 10 * m["n_symbols"] > m["n_words"]),
     Rule("repeated_lines", lambda m: 2 * m["n_dup_lines"] > m["n_lines"]),
     Rule("shouting", lambda m: 10 * m["n_capitals"] > 3 * m["word_chars"]),
+    # Bars draw the columns of tables, which prose may hold.
+    Rule("symbols_outside_tables", lambda m: 10 * (m["n_symbols"] - m["n_bars"]) > m["n_words"]),
 )
 
 #: Policy versions: the names of the rules that a document must pass.
 POLICIES: dict[str, tuple[str, ...]] = {
     "length-and-repetition-v1": ("too_few_words", "repeated_phrases"),
-    "prose-v1": tuple(rule.name for rule in RULES),
+    "prose-v1": tuple(rule.name for rule in RULES[:6]),
+    "prose-v2": tuple(rule.name for rule in RULES if rule.name != "symbols"),
 }
 
 
@@ -70,6 +73,7 @@ def ledger(docs: DataFrame, text: str = "text", rules: Sequence[Rule] = RULES) -
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         F.length(F.regexp_replace("text", r"[^#*$%&|<>]+", "")).cast("long").alias("n_symbols"),
         F.length(F.regexp_replace("text", r"\P{Lu}+", "")).cast("long").alias("n_capitals"),
+        (F.length("text") - F.length(F.replace("text", F.lit("|"), F.lit("")))).cast("long").alias("n_bars"),
         F.size("lines").cast("long").alias("n_lines"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         F.transform("words", lambda w: F.xxhash64(w)).alias("hashes"),
@@ -89,22 +93,17 @@ def _repeated_words(row: DataFrame) -> DataFrame:
     least twice in the text.
 
     Most texts repeat no window, which counting the distinct ones shows. In
-    the others each window becomes one integer, its hash above its position,
-    so a plain sort of integers brings equal windows together and keeps their
-    places.
+    the others a sort by hash and place brings equal windows together.
     """
     # Each word's hash takes part shifted by its place, so that order counts.
     shifted = lambda i, n: F.call_function("shiftleft", F.get("hashes", i + n), F.lit(n))
     windows = F.transform("hashes", lambda h, i: F.coalesce(h.bitwiseXOR(shifted(i, 1)).bitwiseXOR(shifted(i, 2)), F.lit(0)))
     row = row.withColumn("windows", F.slice(windows, F.lit(1), F.greatest(F.size("hashes") - 2, F.lit(0))))
     row = row.withColumn("windows", F.when(F.size(F.array_distinct("windows")) < F.size("windows"), F.col("windows")))
-    row = row.withColumn("bits", F.ceil(F.log2(F.col("n_words") + F.lit(2))).cast("int"))
-    keys = F.transform("windows", lambda h, i: F.coalesce(F.call_function("shiftleft", h, F.col("bits")), F.lit(0)).bitwiseOR(i.cast("long")))
+    keys = F.transform("windows", lambda h, i: F.struct(h.alias("hash"), i.cast("long").alias("place")))
     row = row.withColumn("keys", F.sort_array(keys))
-    row = row.withColumn("span", F.call_function("shiftleft", F.lit(1).cast("long"), F.col("bits")))
-    same = lambda key, other: key.bitwiseXOR(other).between(F.lit(0), F.col("span") - 1)
-    twice = lambda key, i: same(key, F.get("keys", i - 1)) | same(key, F.get("keys", i + 1))
-    places = F.transform(F.filter("keys", twice), lambda key: key.bitwiseAND(F.col("span") - 1))
+    same = lambda key, i: F.coalesce(key["hash"] == F.get("keys", i)["hash"], F.lit(False))
+    places = F.transform(F.filter("keys", lambda key, i: same(key, i - 1) | same(key, i + 1)), lambda key: key["place"])
     row = row.withColumn("places", F.sort_array(places))
     # A window covers three words, less those that the next repeated window covers too.
     covered = F.transform("places", lambda p, i: F.least(F.lit(3).cast("long"), F.get("places", i + 1) - p))

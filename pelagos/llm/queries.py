@@ -51,7 +51,7 @@ def quality_verdicts(spark: SparkSession, tables: str) -> DataFrame:
     """Measurements, failed rules and verdict of every document."""
     rows = quality.ledger(_table(spark, tables, "documents", "doc_id", "text"))
     base = quality.policy_mask(quality.POLICIES["length-and-repetition-v1"])
-    kept = quality.keep(rows, quality.POLICIES["prose-v1"])
+    kept = quality.keep(rows, quality.POLICIES["prose-v2"])
     return kept.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                        (F.col("failures").bitwiseAND(F.lit(base)) != 0).alias("base_failed"), "kept", "failures")
 

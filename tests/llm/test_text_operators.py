@@ -33,6 +33,23 @@ def test_quality_measurements(spark):
         assert (row.n_words, row.word_chars, row.n_symbols, row.n_dup_lines, row.n_repeat_words) == want
 
 
+def test_repeated_words_of_a_long_text_are_exact(spark):
+    draw = np.random.default_rng(8)
+    words = [f"w{i}" for i in draw.integers(0, 400, 150_000)]
+    windows = list(zip(words, words[1:], words[2:]))
+    count = Counter(windows)
+    want = len({i + k for i, w in enumerate(windows) if count[w] > 1 for k in range(3)})
+    row = quality.ledger(_docs(spark, [" ".join(words)])).first()
+    assert (row.n_words, row.n_repeat_words) == (150_000, want)
+
+
+def test_tables_are_no_junk_but_symbols_are(spark):
+    prose = " ".join(f"word{i}" for i in range(60))
+    texts = [prose + "\n" + " | ".join(f"cell{i}" for i in range(60)), " ".join(f"word{i}#$" for i in range(60))]
+    kept = quality.keep(quality.ledger(_docs(spark, texts)), quality.POLICIES["prose-v2"])
+    assert {r.doc_id: r.kept for r in kept.collect()} == {0: True, 1: False}
+
+
 def test_policies_and_ablations_read_the_ledger_alone(spark):
     rows = spark.createDataFrame([(0,), (1,), (1,), (3,), (8,)], "failures long")
     policy = quality.POLICIES["length-and-repetition-v1"]
