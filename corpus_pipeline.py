@@ -19,7 +19,7 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 def pass_quality_rules(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents that pass all quality rules, by a ledger that is stored first."""
     ledger = saved(quality.ledger(docs.select(COLUMNS)), "quality-ledger")
-    return quality.keep(ledger, quality.POLICIES["prose-v1"]).filter("kept").select(COLUMNS)
+    return quality.keep(ledger, quality.POLICIES["prose-v2"]).filter("kept").select(COLUMNS)
 
 
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
