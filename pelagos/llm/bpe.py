@@ -55,7 +55,7 @@ class BytePairs(TokenBytes):
     """A vocabulary for encoding and decoding."""
 
     #: About how many bytes a worker may spend on remembered words, and as many on remembered pairs.
-    REMEMBERED = 80_000_000
+    REMEMBERED = 50_000_000
 
     def __init__(self, definition: str) -> None:
         super().__init__(definition)
@@ -188,7 +188,7 @@ def encode(docs: DataFrame, vocabulary: str, text: str = "text", into: str = "to
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = _vocabulary(shared.value)
         for batch in batches:
-            for part in slices(batch, text):
+            for part in slices(batch, text, 1_000_000):
                 ids, sizes = pairs.encode(part.column(text).to_pylist())
                 ends = np.cumsum(np.r_[0, sizes], dtype=np.int32)
                 yield arrow_columns(part, {into: pa.ListArray.from_arrays(ends, ids)})
