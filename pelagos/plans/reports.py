@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pelagos.operators import catalog as cat
-from pelagos.operators import curation, diversity, field, habitat, occurrences, provenance, sampling
+from pelagos.operators import curation, diversity, field, habitat, heatwaves, occurrences, provenance, ranges, sampling
 from pelagos.params import AtlasParams
 from pelagos.plans import jobs
 from pelagos.plans.atlas import Atlas
@@ -224,6 +224,15 @@ def species_density_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     return diversity.species_in_boxes(a.footprint, diversity.density_boxes(a.tables.density_features))
 
 
+def marine_heatwaves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    cells = field.daily_grid_cells(Atlas(spark, tables_dir).tables.sst_grids)
+    return heatwaves.marine_heatwaves(cells, PARAMS.sst_valid_min, PARAMS.sst_valid_max)
+
+
+def red_list_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ranges.range_sizes(Atlas(spark, tables_dir).records)
+
+
 # -- provenance -----------------------------------------------------------------------
 
 def dataset_credits(spark: SparkSession, tables_dir: str) -> DataFrame:
