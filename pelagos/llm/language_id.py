@@ -142,7 +142,7 @@ def stretches(size: int) -> Iterator[tuple[int, int, int]]:
         first = last
 
 
-def train_network(excerpts: list[tuple[str, str]], hidden: int = 12, length: int = 64, rounds: int = 300, batch: int = 256, seed: int = 0) -> Network:
+def train_network(excerpts: list[tuple[str, str]], hidden: int = 8, length: int = 64, rounds: int = 300, batch: int = 256, seed: int = 0) -> Network:
     """Learns from (text, language) pairs, in runs of ``length`` bytes that
     start anywhere in the texts. Every language is drawn equally often,
     however much text it has."""
