@@ -33,9 +33,11 @@ def marine_heatwaves(cells: DataFrame, valid_min: float = -2.5, valid_max: float
     The values are shuffled once, by place. All later steps group and order
     within a place, whose rows are bounded by the calendar.
     """
-    place = ["lat", "lon"]
+    # As text, since Spark rewrites floating-point keys in each grouping and then shuffles again.
+    place = ["y", "x"]
     lon = F.when(F.col("lon") > 180, F.col("lon") - 360).otherwise(F.col("lon"))
-    values = cells.where(F.col("sst").between(valid_min, valid_max)).select("day", "lat", lon.alias("lon"), "sst").repartition(*place)
+    values = cells.where(F.col("sst").between(valid_min, valid_max)).select(
+        "day", (F.col("lat") + 0.0).cast("string").alias("y"), (lon + 0.0).cast("string").alias("x"), "sst").repartition(*place)
 
     by_date = values.groupBy(*place, F.dayofyear("day").alias("date")).agg(F.collect_list(F.struct("day", "sst")).alias("found"))
     # Dates near the turn of the year also stand beyond its other end.
@@ -53,12 +55,14 @@ def marine_heatwaves(cells: DataFrame, valid_min: float = -2.5, valid_max: float
     spell = Window.partitionBy(*place, "hot", "spell")
     days = days.withColumn("spell", F.unix_date("day") - rank).select(
         *place, "day", "hot", "excess", F.when(F.col("hot") & (F.col("day") == F.min("day").over(spell)), F.count(F.lit(1)).over(spell)).alias("length"))
-    return days.groupBy(*place, F.year("day").alias("year")).agg(
+    years = days.groupBy(*place, F.year("day").alias("year")).agg(
         F.count_if("hot").cast("int").alias("hot_days"),
         F.coalesce(F.max("length"), F.lit(0)).cast("int").alias("longest"),
         F.count_if(F.col("length") >= shortest).cast("int").alias("n_heatwaves"),
         F.max("excess").alias("max_excess"),
     )
+    coordinates = [F.col("y").cast("double").alias("lat"), F.col("x").cast("double").alias("lon")]
+    return years.select(*coordinates, "year", "hot_days", "longest", "n_heatwaves", "max_excess")
 
 
 # -- Reference SQL (DuckDB) ---------------------------------------------------

@@ -6,7 +6,6 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,19 +39,27 @@ def polygon_area(corners: np.ndarray) -> float:
     return float(abs(x @ np.roll(y, -1) - y @ np.roll(x, -1)) / 2)
 
 
-def _corners_by_task(points: DataFrame) -> DataFrame:
-    """Of each task's points, only the corners of every species."""
+def _corners_by_species(points: list[pd.DataFrame]) -> pd.DataFrame:
+    found = {species: convex_corners(own[["x", "y"]].to_numpy()) for species, own in pd.concat(points).groupby("aphia_id")}
+    xy = np.concatenate([*found.values(), np.empty((0, 2))])
+    return pd.DataFrame({"aphia_id": np.repeat(list(found), [len(c) for c in found.values()]), "x": xy[:, 0], "y": xy[:, 1]})
 
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for species, rows in batch.to_pandas().groupby("aphia_id"):
-                new = rows[["x", "y"]].to_numpy()
-                found[species] = convex_corners(np.concatenate([found[species], new]) if species in found else new)
-        for species, corners in found.items():
-            yield pa.RecordBatch.from_arrays([pa.array([species] * len(corners), pa.int64()), *map(pa.array, np.ascontiguousarray(corners.T))], ["aphia_id", "x", "y"])
 
-    return points.mapInArrow(run, "aphia_id long, x double, y double")
+def _corners_by_task(points: DataFrame, at_once: int = 500_000) -> DataFrame:
+    """Of each task's points, only the corners of every species. A task holds
+    at most about ``at_once`` points besides the corners found so far."""
+
+    def run(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        waiting, size = [], 0
+        for batch in batches:
+            waiting.append(batch)
+            size += len(batch)
+            if size >= at_once:
+                waiting, size = [_corners_by_species(waiting)], 0
+        if waiting:
+            yield _corners_by_species(waiting)
+
+    return points.mapInPandas(run, "aphia_id long, x double, y double")
 
 
 def range_sizes(records: DataFrame, square_km: float = 2.0) -> DataFrame:
