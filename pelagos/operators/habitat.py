@@ -11,10 +11,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pelagos.functions import month_key, nearest_on_sorted
+from pelagos.functions.sphere import EARTH_RADIUS_KM
 from pelagos.operators.sampling import SAMPLING_CTES, WITH_NICHE, month_axis
 
-EARTH_RADIUS_KM = 6371.0
-
 
 def record_temperatures(records: DataFrame, field: DataFrame) -> DataFrame:
     """Every record (``record_id``, ``aphia_id``, ``lng``, ``lat``, ``year``,

@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pelagos.operators.habitat import EARTH_RADIUS_KM
+from pelagos.functions.sphere import EARTH_RADIUS_KM
 
 # Parts in which the corners of one species' range are merged.
 PARTS = 64

@@ -295,7 +295,7 @@ positions AS (
 """
 
 
-def _quantiles_sql(levels: str) -> str:
+def quantiles_sql(levels: str) -> str:
     return f"""WITH {SAMPLING_CTES},
 levels AS (SELECT CAST(unnest({levels}) AS DOUBLE) AS q),
 brackets AS (
@@ -316,11 +316,11 @@ SELECT aphia_id, gx, gy, field_lat, field_lon FROM located"""
 
 SPECIES_MONTHLY_SST_SQL = f"WITH {SAMPLING_CTES} SELECT * FROM series"
 
-SPECIES_SST_QUANTILES_SQL = f"""{_quantiles_sql("[0.1, 0.25, 0.5, 0.75, 0.9]")}
+SPECIES_SST_QUANTILES_SQL = f"""{quantiles_sql("[0.1, 0.25, 0.5, 0.75, 0.9]")}
 SELECT p.aphia_id, l.q, x.value FROM published p CROSS JOIN levels l
 LEFT JOIN quantiles x ON x.aphia_id = p.aphia_id AND x.q = l.q"""
 
-WITH_NICHE = f"""{_quantiles_sql("[0.1, 0.9]")},
+WITH_NICHE = f"""{quantiles_sql("[0.1, 0.9]")},
 niche AS (
   SELECT p.aphia_id,
     (SELECT sum(w * v) / sum(w) FROM vals WHERE vals.aphia_id = p.aphia_id) AS mean,

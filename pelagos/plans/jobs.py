@@ -24,7 +24,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pelagos.operators import catalog, curation, documents, field, habitat, occurrences, sampling
+from pelagos.operators import catalog, curation, documents, field, habitat, occurrences, review, sampling
 from pelagos.params import AtlasParams
 from pelagos.plans.atlas import quota_bound
 from pelagos.sinks.files import publish_files, read_documents
@@ -128,6 +128,12 @@ def enrich_records_job(records: DataFrame, monthly_field: DataFrame, out_dir: st
     return read_versioned(records.sparkSession, f"{out_dir}/record_temperatures")
 
 
+def review_records_job(records: DataFrame, located: DataFrame, cell_mean: DataFrame, out_dir: str) -> DataFrame:
+    """Doubtful records with their reasons, as a stored review table."""
+    write_table(review.doubtful_records(records, located, cell_mean), f"{out_dir}/doubtful_records")
+    return read_versioned(records.sparkSession, f"{out_dir}/doubtful_records")
+
+
 class CatalogInputs:
     """The stored snapshot, footprint tables and field a catalog run reads.
     Tables that several results share are stored on first use."""

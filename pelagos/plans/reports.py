@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pelagos.operators import catalog as cat
-from pelagos.operators import curation, diversity, field, habitat, heatwaves, occurrences, provenance, ranges, sampling
+from pelagos.operators import curation, diversity, field, habitat, heatwaves, occurrences, provenance, proximity, ranges, sampling, suitability
 from pelagos.params import AtlasParams
 from pelagos.plans import jobs
 from pelagos.plans.atlas import Atlas
@@ -233,6 +233,27 @@ def red_list_range(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ranges.range_sizes(Atlas(spark, tables_dir).records)
 
 
+def species_range_patches(spark: SparkSession, tables_dir: str, gap_km: float = 100.0) -> DataFrame:
+    return proximity.range_patches(Atlas(spark, tables_dir).footprint, gap_km)
+
+
+def nearest_sea_temperature(spark: SparkSession, tables_dir: str) -> DataFrame:
+    a = Atlas(spark, tables_dir)
+    return proximity.nearest_sea(a.located, a.cell_mean)
+
+
+def model_thermal_suitability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    a = Atlas(spark, tables_dir)
+    return suitability.thermal_suitability(a.located, a.cell_mean, a.published)
+
+
+def flag_doubtful_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes the review table of doubtful records and reads it back."""
+    a = Atlas(spark, tables_dir)
+    records = occurrences.restrict_to_species(a.valid_with("ingested_at"), a.species, a.species_bound)
+    return jobs.review_records_job(records, a.located, a.cell_mean, fresh_dir(spark, "review"))
+
+
 # -- provenance -----------------------------------------------------------------------
 
 def dataset_credits(spark: SparkSession, tables_dir: str) -> DataFrame:

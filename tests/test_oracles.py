@@ -5,7 +5,7 @@ import os
 import pytest
 from oracle import compare
 
-from pelagos.operators import curation, diversity, field, habitat, heatwaves, occurrences, provenance, sampling
+from pelagos.operators import curation, diversity, field, habitat, heatwaves, occurrences, provenance, proximity, review, sampling
 from pelagos.plans import reports
 
 CASES = {
@@ -55,6 +55,8 @@ TEMPERATURE_CASES = {
     "project_thermal_habitat": (reports.project_thermal_habitat, habitat.THERMAL_HABITAT_SQL),
     "species_sst_correlation": (reports.species_sst_correlation, habitat.RECORDS_BY_TEMPERATURE_SQL),
     "compare_releases": (reports.compare_releases, provenance.COMPARE_RELEASES_SQL),
+    "nearest_sea_temperature": (reports.nearest_sea_temperature, proximity.NEAREST_SEA_SQL),
+    "flag_doubtful_records": (reports.flag_doubtful_records, review.DOUBTFUL_RECORDS_SQL),
     "marine_heatwaves": (reports.marine_heatwaves, heatwaves.MARINE_HEATWAVES_SQL),
     "stream_monthly_field": (reports.stream_monthly_field, field.MONTHLY_FIELD_SQL),
     "stream_species_monthly_sst": (reports.stream_species_monthly_sst, sampling.SPECIES_MONTHLY_SST_SQL),
