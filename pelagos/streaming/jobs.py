@@ -247,10 +247,10 @@ def merge_new_occurrences(spark: SparkSession, occurrences: DataFrame, species:
     """One run: count the rows that no run has counted yet (up to ``until``, an
     ingestion time, if given) and add them to the stored cube.
 
-    A ledger holds how many copies of each record every run has merged. Days of
-    ingestion whose row count exceeds the ledger's have grown, and only their
-    rows are compared with it. So rows count once each, also those that arrive
-    late or repeat a merged record.
+    A ledger holds how many copies of each record every run has merged, and
+    their total per day of ingestion. Days with more rows than that have grown,
+    and only their rows are compared with the ledger. So rows count once each,
+    also those that arrive late or repeat a merged record.
 
     The cube, its footprint, annual and monthly tables and the ledger are one
     version, which becomes current only when ``publish`` flips the pointer: a
@@ -265,7 +265,7 @@ def merge_new_occurrences(spark: SparkSession, occurrences: DataFrame, species:
         merged = merged.unionByName(spark.read.schema(MERGED_SCHEMA).parquet(path))
     rows = occurrences if until is None else occurrences.where(F.col("ingested_at") <= F.lit(until))
     rows = rows.withColumn("day", F.to_date("ingested_at"))
-    before = merged.groupBy("day").agg(F.sum("n").alias("n"))
+    before = spark.read.parquet(f"{current}/days") if current else spark.createDataFrame([], "day date, n long")
     grown = rows.groupBy("day").count().join(before, "day", "left").where(F.col("count") > F.coalesce("n", F.lit(0)))
     days = sorted(r["day"] for r in grown.select("day").collect())
     if not days:
@@ -276,14 +276,16 @@ def merge_new_occurrences(spark: SparkSession, occurrences: DataFrame, species:
     key = ["day", "ingested_at", "record_id"]
     touched = F.broadcast(spark.createDataFrame([(d,) for d in days], "day date"))  # as many as there are days of ingestion at most
     found = rows.join(touched, "day", "left_semi").groupBy(*key).agg(
-        F.count(F.lit(1)).alias("copies"), F.first(F.struct(*occurrences.columns)).alias("row"))
-    known = merged.join(touched, "day", "left_semi").groupBy(*key).agg(F.sum("n").alias("known"))
+        F.count(F.lit(1)).alias("copies"), F.first(F.struct("dropped", "interpreted")).alias("row"))
+    known = merged.where(F.col("day").between(days[0], days[-1])).join(touched, "day", "left_semi").groupBy(*key).agg(F.sum("n").alias("known"))
     new = found.join(known, key, "left").withColumn("n", F.col("copies") - F.coalesce("known", F.lit(0))).where("n > 0")
 
     version = new_version(f"{store}/versions")
     new.select("ingested_at", "record_id", "n", "day").write.parquet(f"{version}/merged")
     spark.createDataFrame([(p,) for p in [*ledgers, f"{version}/merged"]], "path string").coalesce(1).write.parquet(f"{version}/ledgers")
-    again = new.select("row", F.explode(F.sequence(F.lit(1), F.col("n").cast("int")))).select("row.*")
+    added = spark.read.schema(MERGED_SCHEMA).parquet(f"{version}/merged").groupBy("day").agg(F.sum("n").alias("n"))
+    before.unionByName(added).groupBy("day").agg(F.sum("n").alias("n")).coalesce(1).write.parquet(f"{version}/days")
+    again = new.select("record_id", "row", F.explode(F.sequence(F.lit(1), F.col("n").cast("int")))).select("record_id", "row.*")
     counts = occ.occurrence_cube(occ.valid_occurrences(again, params.cells_per_degree), species)
     if current is not None:
         counts = spark.read.parquet(f"{current}/cube").unionByName(counts)

@@ -108,3 +108,14 @@ def test_field_stream_resamples_months_when_late_files_land(spark, data_root):
     assert sorted(map(tuple, final.select(*key).fillna(-999.0).collect())) == sorted(
         map(tuple, want.select(*key).fillna(-999.0).collect())
     )
+
+
+def test_merge_never_reads_columns_that_the_cube_lacks(spark):
+    from builders import occurrences
+
+    # Free text can run to kilobytes a record. If it were read, these rows would fail.
+    rows = occurrences(spark, [(7, 0.1, 0.0, "2016", "5"), (7, 0.1, 0.0, "2016", "5")])
+    rows = rows.withColumn("remarks", F.raise_error(F.concat(F.lit("read "), F.col("record_id").cast("string"))).cast("string"))
+    store = f"{fresh_dir(spark, 'merge-test')}/store"
+    inc.merge_new_occurrences(spark, rows, spark.createDataFrame([(7,)], "aphia_id long"), store)
+    assert _cube_rows(inc.stored_cube(spark, store)) == {(7, 1, 0, 2016, 5, 2): 1}
