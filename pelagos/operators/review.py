@@ -32,6 +32,7 @@ def doubtful_records(records: DataFrame, located: DataFrame, cell_mean: DataFram
 
     Places and temperatures are judged once per footprint cell.
     """
+    located = located.checkpoint()  # each kind of doubt reads these cells, some of them several times
     off_globe = located.where(~(F.col("lng").between(-180, 180) & F.col("lat").between(-90, 90))).select("aphia_id", "gx", "gy")
     place = off_globe.union(remote_cells(located, far_km)).withColumn("reason", F.lit("place"))
     temperature = unusual_temperatures(located, cell_mean).withColumn("reason", F.lit("temperature"))
