@@ -53,6 +53,12 @@ def daily_grid_cells(grids: DataFrame) -> DataFrame:
     return explode_cells(first_landings(grids)).select("day", "lat", "lon", "sst")
 
 
+def count_cells(grids: DataFrame) -> int:
+    """Number of cells of all landed tiles, repeated ones included. It reads
+    only their axes."""
+    return grids.agg(F.coalesce(F.sum(F.size("lats").cast("long") * F.size("lons")), F.lit(0))).first()[0]
+
+
 def _ym(day: str = "day") -> F.Column:
     return F.date_format(F.col(day), "yyyy-MM")
 

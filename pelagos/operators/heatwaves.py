@@ -9,6 +9,8 @@ from pelagos.operators.field import FIELD_CTES
 
 # Days of the year lie on a circle of this length, so that 1 follows 366.
 YEAR = 366
+# A task orders its values several times over, at up to a kilobyte of memory each.
+VALUES_PER_TASK = 250_000
 
 
 def _quantile(ascending: F.Column, level: float) -> F.Column:
@@ -19,7 +21,8 @@ def _quantile(ascending: F.Column, level: float) -> F.Column:
 
 
 def marine_heatwaves(cells: DataFrame, valid_min: float = -2.5, valid_max: float = 40.0, season_days: int = 5,
-                     level: float = 0.9, margin: float = 1e-4, shortest: int = 5) -> DataFrame:
+                     level: float = 0.9, margin: float = 1e-4, shortest: int = 5,
+                     n_values: int | None = None) -> DataFrame:
     """Per cell and year with a value: ``hot_days``, the ``longest`` spell of
     them, ``n_heatwaves`` (spells of at least ``shortest`` days) and
     ``max_excess`` over the season's mean (null without a hot day).
@@ -31,13 +34,19 @@ def marine_heatwaves(cells: DataFrame, valid_min: float = -2.5, valid_max: float
     which it starts.
 
     The values are shuffled once, by place. All later steps group and order
-    within a place, whose rows are bounded by the calendar.
+    within a place, whose rows are bounded by the calendar. There are as many
+    tasks as ``n_values``, the rough number of ``cells``, needs (counted if not
+    given): Spark would size them by the compressed values, a small part of
+    the memory that they take.
     """
+    if n_values is None:
+        n_values = cells.count()
     # As text, since Spark rewrites floating-point keys in each grouping and then shuffles again.
     place = ["y", "x"]
     lon = F.when(F.col("lon") > 180, F.col("lon") - 360).otherwise(F.col("lon"))
     values = cells.where(F.col("sst").between(valid_min, valid_max)).select(
-        "day", (F.col("lat") + 0.0).cast("string").alias("y"), (lon + 0.0).cast("string").alias("x"), "sst").repartition(*place)
+        "day", (F.col("lat") + 0.0).cast("string").alias("y"), (lon + 0.0).cast("string").alias("x"), "sst")
+    values = values.repartition(1 + n_values // VALUES_PER_TASK, *place)
 
     by_date = values.groupBy(*place, F.dayofyear("day").alias("date")).agg(F.collect_list(F.struct("day", "sst")).alias("found"))
     # Dates near the turn of the year also stand beyond its other end.

@@ -225,8 +225,8 @@ def species_density_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def marine_heatwaves(spark: SparkSession, tables_dir: str) -> DataFrame:
-    cells = field.daily_grid_cells(Atlas(spark, tables_dir).tables.sst_grids)
-    return heatwaves.marine_heatwaves(cells, PARAMS.sst_valid_min, PARAMS.sst_valid_max)
+    grids = Atlas(spark, tables_dir).tables.sst_grids
+    return heatwaves.marine_heatwaves(field.daily_grid_cells(grids), PARAMS.sst_valid_min, PARAMS.sst_valid_max, n_values=field.count_cells(grids))
 
 
 def red_list_range(spark: SparkSession, tables_dir: str) -> DataFrame:

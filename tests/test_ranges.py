@@ -4,7 +4,7 @@ import math
 import numpy as np
 import pytest
 
-from pelagos.operators import heatwaves, ranges
+from pelagos.operators import field, heatwaves, ranges
 
 
 def _area_by_edges(points):
@@ -56,6 +56,21 @@ def test_heatwave_spells_end_at_gaps_and_count_for_their_first_year(spark):
     assert excess[2010] is None and 0.9 < excess[2015] < 1 and 1.8 < excess[2012] < 2
 
 
+def test_heatwave_tasks_grow_in_number_with_the_values(spark, monkeypatch):
+    monkeypatch.setattr(heatwaves, "VALUES_PER_TASK", 500)
+    # 40 places on 100 days.
+    cells = spark.range(4000).selectExpr("date_add(date'2015-01-01', int(id div 40)) AS day", "double(id % 8) AS lat", "double(id % 5) AS lon", "double(id % 7) AS sst")
+    found = heatwaves.marine_heatwaves(cells)
+    assert found.rdd.getNumPartitions() == 9
+    assert found.count() == 40
+
+
+def test_cells_are_counted_by_the_axes_of_their_tiles(spark):
+    tiles = spark.createDataFrame([([1.0, 2.0], [3.0, 4.0, 5.0]), ([1.0], [2.0])], "lats array<float>, lons array<float>")
+    assert field.count_cells(tiles) == 7
+    assert field.count_cells(tiles.limit(0)) == 0
+
+
 def test_quantile_lies_between_ranks(spark):
     from pyspark.sql import functions as F
 
