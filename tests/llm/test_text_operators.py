@@ -204,6 +204,20 @@ def test_language_model_learns_the_order_of_letters(spark):
         assert rows[i].base_score == pytest.approx(sum(np.log10((seen[t] + 1) / (total + kinds + 1)) for t in tokens))
 
 
+def test_bytes_are_read_with_the_five_before_them():
+    for texts in ([b"abcdefg", b"", b"", b"ab", b"abcde", b"x"], [b""], []):
+        want = []
+        for text in texts:
+            padded = b"\xff" * 5 + text + b"\xff"
+            want += [int.from_bytes(padded[i::-1][:6], "big") for i in range(5, len(padded))]
+        assert context_tree.events(b"".join(t + b"\xff" for t in texts)).tolist() == want
+
+
+def test_counts_of_slices_are_added_up_by_key():
+    keys, n = context_tree._added([(np.array([1, 5, 7]), np.array([2, 1, 1])), (np.array([-3, 5]), np.array([4, 6]))])
+    assert (keys.tolist(), n.tolist()) == ([-3, 1, 5, 7], [4, 2, 7, 1])
+
+
 def test_language_model_stays_finite_for_large_counts():
     # Made-up counts: "a" comes 2^24 times after "aaaaa" and once after "bbbbb"; their sum needs more than 24 bits.
     event = np.array([int.from_bytes(b"a" + x * 5) for x in (b"a", b"b")] + [int.from_bytes(b"baaaaa")])
